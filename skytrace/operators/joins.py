@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .. import config
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows. A larger table is left to the
+    planner, which shuffles both sides (or broadcasts at run time when adaptive
+    execution measures the side as small).
+    """
+    rows = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if rows <= max_rows else small

@@ -1,0 +1 @@
+PARSE_MESSAGES_SQL = "select 1"
