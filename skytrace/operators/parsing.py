@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import parse_instant, parse_record
-from ..schemas import PARSED_COLUMNS, RECORD_COLUMNS
+from ..schemas import PARSED_COLUMNS
 
 
 def parse_messages(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -17,6 +17,10 @@ def parse_messages(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Works on batch and streaming DataFrames with the message-log columns.
     Unparseable values give a row of nulls; ``carry`` names log columns (such
     as ``msg_offset``) to keep in front of the parsed ones.
+
+    The record is parsed once, by a generator over a one-element array. A
+    plain projection would let the optimizer copy the JSON parse into every
+    filter pushed below it, parsing each message once per filtered field.
     """
     carried = [F.col(c) for c in carry]
     return (
@@ -24,9 +28,8 @@ def parse_messages(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
             *carried,
             F.col("key").cast("string").alias("kafka_key"),
             F.col("broker_time").alias("kafka_timestamp"),
-            parse_record(F.col("value").cast("string")).alias("record"),
+            F.inline(F.array(parse_record(F.col("value").cast("string")))),
         )
-        .select(*carry, "kafka_key", "kafka_timestamp", *[F.col("record")[c].alias(c) for c in RECORD_COLUMNS])
         .withColumns(
             {
                 "api_event_time": parse_instant("api_time_utc"),
