@@ -1,8 +1,18 @@
 """DataFrame-to-DataFrame operators. Each works on batch input; those used by the
 stream jobs also work on streaming DataFrames."""
 
-from .alerts import AlertRule, alert_counts_by_country, default_rules, high_speed_rule, low_altitude_rule, raise_alerts
+from .alerts import (
+    AlertRule,
+    alert_counts_by_country,
+    alert_episodes,
+    alert_instants,
+    default_rules,
+    high_speed_rule,
+    low_altitude_rule,
+    raise_alerts,
+)
 from .archives import ArchiveScan, scan_archive
+from .flights import flight_instants, flight_segments, positioned_airborne
 from .joins import bounded_broadcast
 from .parsing import (
     airborne_states,
@@ -14,6 +24,7 @@ from .parsing import (
 )
 from .positions import latest_state_per_aircraft, position_candidates, position_log
 from .quality import duplicate_messages, late_observations
+from .sessions import sessionize
 from .snapshots import (
     cap_snapshot,
     encode_messages,
@@ -27,7 +38,11 @@ from .traffic import (
     country_summary,
     distinct_aircraft_per_window,
     enrich_summary,
+    grid_density,
+    hourly_and_daily_rollup,
     minute_windows,
+    rollup_summary,
+    summary_partials,
 )
 
 __all__ = [
@@ -35,6 +50,8 @@ __all__ = [
     "ArchiveScan",
     "airborne_states",
     "alert_counts_by_country",
+    "alert_episodes",
+    "alert_instants",
     "approx_distinct_aircraft",
     "bounded_broadcast",
     "cap_snapshot",
@@ -45,7 +62,11 @@ __all__ = [
     "encode_messages",
     "enrich_summary",
     "explode_snapshot",
+    "flight_instants",
+    "flight_segments",
+    "grid_density",
     "high_speed_rule",
+    "hourly_and_daily_rollup",
     "identified_states",
     "late_observations",
     "latest_state_per_aircraft",
@@ -56,10 +77,14 @@ __all__ = [
     "parsed_columns",
     "position_candidates",
     "position_log",
+    "positioned_airborne",
     "quarantined_messages",
     "raise_alerts",
     "restamp_states",
+    "rollup_summary",
     "scan_archive",
+    "sessionize",
     "snapshot_counts",
     "summarizable_states",
+    "summary_partials",
 ]

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import run_time
+from ..functions import nan_to_null, run_time
 from ..schemas import ALERT_COLUMNS
 from .parsing import airborne_states
+from .sessions import sessionize
 
 LOW_ALTITUDE = "LOW_ALTITUDE"
 HIGH_SPEED = "HIGH_SPEED"
@@ -78,3 +79,44 @@ def alert_counts_by_country(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("origin_country", "alert_type").agg(
         F.count(F.lit(1)).alias("alerts"), F.countDistinct("icao24").alias("aircraft")
     )
+
+
+# Alerts of one rule for one aircraft less than this apart belong to one episode.
+EPISODE_GAP_SECONDS = 120
+
+
+def alert_instants(alerts: DataFrame) -> DataFrame:
+    """Alerts merged into one row per aircraft, rule and event time.
+
+    Alerts without an event time cannot be placed in a run and are left out.
+    Merging runs before the shuffle, so repeated messages cost nothing
+    downstream. Peak speed and lowest altitude ignore missing and NaN values.
+    """
+    return (
+        alerts.where(F.col("icao24").isNotNull() & F.col("api_event_time").isNotNull())
+        .groupBy("icao24", "alert_type", "api_event_time")
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.max(nan_to_null("velocity")).alias("peak_velocity_mps"),
+            F.min(nan_to_null("baro_altitude")).alias("lowest_baro_altitude_m"),
+        )
+    )
+
+
+def alert_episodes(instants: DataFrame, gap_seconds: float = EPISODE_GAP_SECONDS, block_seconds: int = 3600) -> DataFrame:
+    """Consecutive alerts of one aircraft and rule merged into episodes.
+
+    A 15 s poll repeats one event as many alerts; an episode is a run of an
+    aircraft's alerts of one rule (``instants`` from :func:`alert_instants`)
+    in which each follows the previous one by at most ``gap_seconds``. Each
+    episode has its first and last event time, the number of alerts, the peak
+    speed and the lowest barometric altitude. ``instants`` is read twice, so a
+    costly input is best materialized first.
+    """
+    sessions = sessionize(instants, ["icao24", "alert_type"], "api_event_time", gap_seconds, block_seconds)
+    return sessions.groupBy("icao24", "alert_type", F.col("session_start").alias("episode_start")).agg(
+        F.max("api_event_time").alias("episode_end"),
+        F.sum("alerts").alias("alerts"),
+        F.max("peak_velocity_mps").alias("peak_velocity_mps"),
+        F.min("lowest_baro_altitude_m").alias("lowest_baro_altitude_m"),
+    )

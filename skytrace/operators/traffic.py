@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import run_time
+from ..functions.geo import grid_cell
 from ..schemas import ENRICHED_SUMMARY_COLUMNS, SUMMARY_COLUMNS
 from .joins import bounded_broadcast
 
@@ -107,3 +108,82 @@ def approx_distinct_aircraft(windowed: DataFrame, relative_sd: float = 0.02) ->
     return windowed.groupBy("window_start", "origin_country").agg(
         F.approx_count_distinct("icao24", relative_sd).alias("approx_aircraft")
     )
+
+
+_PARTIAL_MEASURES = ("baro_altitude", "geo_altitude", "velocity")
+
+
+def summary_partials(states: DataFrame, duration: str = config.WINDOW_DURATION) -> DataFrame:
+    """Per window and country, the sums and counts behind each summary mean.
+
+    Unlike means, sums, counts, maxima and minima merge exactly into longer
+    windows, so hourly and daily rollups are built from these rows rather than
+    from the per-minute means.
+    """
+    return states.groupBy(F.window("api_event_time", duration).alias("w"), F.col("origin_country")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        *[F.sum(m).alias(f"sum_{m}") for m in _PARTIAL_MEASURES],
+        *[F.count(m).alias(f"n_{m}") for m in _PARTIAL_MEASURES],
+        F.max("velocity").alias("max_velocity_mps"),
+        F.min("baro_altitude").alias("min_baro_altitude_m"),
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").drop("w")
+
+
+def rollup_summary(partials: DataFrame, duration: str, grain: str) -> DataFrame:
+    """Merge summary partials into windows of ``duration`` (a multiple of theirs) labelled ``grain``.
+
+    Means are total sums over total non-null counts, so a minute with few
+    observations weighs as little in the hour as its observations do.
+    """
+    merged = partials.groupBy(F.window("window_start", duration).alias("w"), F.col("origin_country")).agg(
+        F.sum("observations").alias("observations"),
+        *[F.sum(f"sum_{m}").alias(f"sum_{m}") for m in _PARTIAL_MEASURES],
+        *[F.sum(f"n_{m}").alias(f"n_{m}") for m in _PARTIAL_MEASURES],
+        F.max("max_velocity_mps").alias("max_velocity_mps"),
+        F.min("min_baro_altitude_m").alias("min_baro_altitude_m"),
+    )
+    return merged.select(
+        F.lit(grain).alias("grain"),
+        F.col("w.start").alias("period_start"),
+        F.col("w.end").alias("period_end"),
+        "origin_country",
+        "observations",
+        (F.col("sum_baro_altitude") / F.col("n_baro_altitude")).alias("avg_baro_altitude_m"),
+        (F.col("sum_geo_altitude") / F.col("n_geo_altitude")).alias("avg_geo_altitude_m"),
+        (F.col("sum_velocity") / F.col("n_velocity")).alias("avg_velocity_mps"),
+        "max_velocity_mps",
+        "min_baro_altitude_m",
+    )
+
+
+def hourly_and_daily_rollup(states: DataFrame) -> DataFrame:
+    """Hourly and daily country rollups, both merged from one set of per-minute partials."""
+    partials = summary_partials(states)
+    return rollup_summary(partials, "1 hour", "hour").unionByName(rollup_summary(partials, "1 day", "day"))
+
+
+def grid_density(
+    positioned: DataFrame, cell_degrees: float = 1.0, duration: str = config.WINDOW_DURATION
+) -> DataFrame:
+    """Observations and distinct aircraft per latitude/longitude cell and time window.
+
+    A cell is named by its south-west corner. The distinct count is exact:
+    Spark first groups by (window, cell, aircraft), partially before the
+    shuffle, so a crowded cell spreads over many tasks before its aircraft
+    are counted.
+    """
+    return positioned.groupBy(
+        F.window("api_event_time", duration).alias("w"),
+        grid_cell("latitude", cell_degrees).alias("cell_latitude"),
+        grid_cell("longitude", cell_degrees).alias("cell_longitude"),
+    ).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.countDistinct("icao24").alias("distinct_aircraft"),
+    ).select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "cell_latitude",
+        "cell_longitude",
+        "observations",
+        "distinct_aircraft",
+    )

@@ -17,10 +17,14 @@ from ..operators.parsing import (
     quarantined_messages as quarantine,
     summarizable_states as summarizable,
 )
+from ..operators.flights import flight_instants
+from ..operators.flights import flight_segments as segments
+from ..operators.flights import positioned_airborne
 from ..operators.quality import duplicate_messages as duplicates
 from ..operators.quality import late_observations as late
 from ..operators.traffic import approx_distinct_aircraft as approx_distinct
 from ..operators.traffic import distinct_aircraft_per_window as distinct_per_window
+from ..operators.traffic import grid_density, hourly_and_daily_rollup
 from ..operators.traffic import minute_windows as windows
 from ..sources.messages import read_message_log
 from .common import log_alerts, materialize, parsed_log
@@ -100,3 +104,29 @@ def late_observations(spark: SparkSession, folder: str) -> DataFrame:
         "msg_offset", "icao24", "origin_country", "api_event_time"
     )
     return late(materialize(observations), offset_bounds)
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aircraft's consecutive alerts of one rule merged into episodes.
+
+    The merged alert instants are checkpointed so the log is parsed once.
+    """
+    return alert_ops.alert_episodes(materialize(alert_ops.alert_instants(log_alerts(spark, folder))))
+
+
+def flight_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aircraft's airborne observations split into flights at gaps over ten minutes.
+
+    The merged instants are checkpointed so the log is parsed once.
+    """
+    return segments(materialize(flight_instants(positioned_airborne(parsed_log(spark, folder)))))
+
+
+def country_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly and daily per-country traffic, merged exactly from per-minute sums and counts."""
+    return hourly_and_daily_rollup(summarizable(parsed_log(spark, folder)))
+
+
+def airspace_grid_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations and distinct aircraft per one-degree cell and minute."""
+    return grid_density(positioned_airborne(parsed_log(spark, folder)))

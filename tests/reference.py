@@ -44,6 +44,15 @@ def _norm(v):
     return v
 
 
+def _same(a, b) -> bool:
+    """Equal values; floats equal to nine significant digits, as summation order may move the last ones."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def _key(row: tuple) -> tuple:
     return tuple((x is None, str(x)) for x in row)
 
@@ -62,7 +71,7 @@ def compare(spark_df, sql: str, folder: str, ordered: bool = False, drop: tuple[
     if len(got) != len(want):
         problems.append(f"row counts differ: spark {len(got)} reference {len(want)}")
     for i, (a, b) in enumerate(zip(got, want)):
-        if a != b:
+        if not _same(a, b):
             problems.append(f"row {i}: spark {a} reference {b}")
             if len(problems) > 5:
                 break
