@@ -67,11 +67,11 @@ def sessionize(
     )
     over_blocks = Window.partitionBy(*keys).orderBy("_block")
     earlier = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    carried_point = F.lag("_last_point").over(over_blocks)
-    first_starts = carried_point.isNull() | (
-        F.unix_micros(F.col("_first_time")) - F.unix_micros(carried_point.getField("time")) > F.lit(gap_micros)
+    blocks = blocks.withColumn("_carried_point", F.lag("_last_point").over(over_blocks))
+    first_starts = F.col("_carried_point").isNull() | (
+        F.unix_micros(F.col("_first_time")) - F.unix_micros(F.col("_carried_point.time")) > F.lit(gap_micros)
     )
-    blocks = blocks.withColumn("_carried_point", carried_point).withColumn(
+    blocks = blocks.withColumn(
         "_block_last_start", F.coalesce(F.col("_inner_start"), F.when(first_starts, F.col("_first_time")))
     )
     blocks = blocks.select(
