@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import run_time
 from ..functions.geo import grid_cell
-from ..schemas import ENRICHED_SUMMARY_COLUMNS, SUMMARY_COLUMNS
+from ..schemas import ENRICHED_SUMMARY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_PARTIALS_COLUMNS
 from .joins import bounded_broadcast
 
 
@@ -126,7 +126,9 @@ def summary_partials(states: DataFrame, duration: str = config.WINDOW_DURATION)
         *[F.count(m).alias(f"n_{m}") for m in _PARTIAL_MEASURES],
         F.max("velocity").alias("max_velocity_mps"),
         F.min("baro_altitude").alias("min_baro_altitude_m"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").drop("w")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").select(
+        *SUMMARY_PARTIALS_COLUMNS
+    )
 
 
 def rollup_summary(partials: DataFrame, duration: str, grain: str) -> DataFrame:
@@ -156,10 +158,18 @@ def rollup_summary(partials: DataFrame, duration: str, grain: str) -> DataFrame:
     )
 
 
+def hourly_and_daily_from_partials(partials: DataFrame) -> DataFrame:
+    """Hourly and daily country rollups merged from summary partials.
+
+    ``partials`` may hold several rows for one minute and country (one per
+    micro-batch that saw it); they add up exactly.
+    """
+    return rollup_summary(partials, "1 hour", "hour").unionByName(rollup_summary(partials, "1 day", "day"))
+
+
 def hourly_and_daily_rollup(states: DataFrame) -> DataFrame:
     """Hourly and daily country rollups, both merged from one set of per-minute partials."""
-    partials = summary_partials(states)
-    return rollup_summary(partials, "1 hour", "hour").unionByName(rollup_summary(partials, "1 day", "day"))
+    return hourly_and_daily_from_partials(summary_partials(states))
 
 
 def grid_density(

@@ -4,8 +4,9 @@ Each ``<query>.sql`` file holds one statement over the input tables
 (``state_messages``, ``poll_snapshots``, ``archive_lines``,
 ``country_regions``). A ``-- uses:`` line names shared CTE files
 (``parsed``, ``summarizable``, ``summary``, ``positions``, ``alerts``) that
-are placed in front of it. The tests run these statements in DuckDB and
-compare them with the Spark plans.
+are placed in front of it. A ``-- same as:`` line makes a query share the
+statement of another query that must return the same rows. The tests run
+these statements in DuckDB and compare them with the Spark plans.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ def reference_sql(name: str) -> str:
     text = _read(name)
     uses: list[str] = []
     for line in text.splitlines():
+        if line.startswith("-- same as:"):
+            return reference_sql(line.split(":", 1)[1].strip())
         if line.startswith("-- uses:"):
             uses = [u.strip() for u in line.split(":", 1)[1].split(",") if u.strip()]
     if not uses:

@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import ALERT_SCHEMA, LATEST_STATE_SCHEMA, POSITION_SCHEMA, QUARANTINE_SCHEMA, SUMMARY_SCHEMA, ENRICHED_SUMMARY_SCHEMA
+from ..operators.traffic import hourly_and_daily_from_partials
+from ..schemas import (
+    ALERT_SCHEMA,
+    ENRICHED_SUMMARY_SCHEMA,
+    LATEST_STATE_SCHEMA,
+    POSITION_SCHEMA,
+    QUARANTINE_SCHEMA,
+    SUMMARY_PARTIALS_SCHEMA,
+    SUMMARY_SCHEMA,
+)
 from ..sources.dimension import read_country_dimension
 from ..sources.messages import stream_message_log
 from ..sources.results import read_result_table
@@ -55,6 +64,15 @@ def country_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_result_table(spark, run.output, SUMMARY_SCHEMA)
 
 
+def country_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the summary-partials stream over the log; roll its written rows up to hours and days."""
+    run = RunFolders(spark, "partials")
+    jobs.run_to_end(
+        jobs.start_summary_partials_job(stream_message_log(spark, folder), run.output, run.checkpoint, available_now=True)
+    )
+    return hourly_and_daily_from_partials(read_result_table(spark, run.output, SUMMARY_PARTIALS_SCHEMA))
+
+
 def enriched_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     run = RunFolders(spark, "enriched")
     jobs.run_to_end(

@@ -106,6 +106,26 @@ SUMMARY_SCHEMA = _struct(
 )
 SUMMARY_COLUMNS = SUMMARY_SCHEMA.fieldNames()
 
+# Per-minute, per-country sums and counts behind the summary means; rows for one
+# minute and country (from several micro-batches) merge exactly by adding them.
+SUMMARY_PARTIALS_SCHEMA = _struct(
+    [
+        ("window_start", TIMESTAMP),
+        ("window_end", TIMESTAMP),
+        ("origin_country", STRING),
+        ("observations", LONG),
+        ("sum_baro_altitude", DOUBLE),
+        ("sum_geo_altitude", DOUBLE),
+        ("sum_velocity", DOUBLE),
+        ("n_baro_altitude", LONG),
+        ("n_geo_altitude", LONG),
+        ("n_velocity", LONG),
+        ("max_velocity_mps", DOUBLE),
+        ("min_baro_altitude_m", DOUBLE),
+    ]
+)
+SUMMARY_PARTIALS_COLUMNS = SUMMARY_PARTIALS_SCHEMA.fieldNames()
+
 # The same with region and continent from the country dimension.
 ENRICHED_SUMMARY_SCHEMA = _struct(
     [

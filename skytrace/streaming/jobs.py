@@ -18,7 +18,7 @@ from .. import config
 from ..operators.alerts import raise_alerts
 from ..operators.parsing import identified_states, parse_messages, parsed_columns, quarantined_messages, summarizable_states
 from ..operators.positions import flatten_latest, newest_state, position_candidates, position_log
-from ..operators.traffic import country_summary, enrich_summary
+from ..operators.traffic import country_summary, enrich_summary, summary_partials
 from .sinks import aggregate_and_write, print_sample, with_trigger, write_batch_partition, write_version
 
 
@@ -84,6 +84,22 @@ def start_country_summary_job(
     return with_trigger(writer, available_now).start()
 
 
+def start_summary_partials_job(
+    messages: DataFrame, output: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Write each micro-batch's per-minute, per-country sums and counts under its batch id.
+
+    Unlike the per-batch means of the summary job, these rows merge exactly
+    across batches, so hourly and daily rollups read this small table instead
+    of the log. Empty batches write nothing; a retried batch replaces its
+    earlier attempt.
+    """
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        aggregate_and_write(lambda batch: summary_partials(summarizable_states(parse_messages(batch))), output)
+    )
+    return with_trigger(writer, available_now).start()
+
+
 def start_enriched_summary_job(
     messages: DataFrame,
     output: str,

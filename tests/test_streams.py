@@ -8,8 +8,14 @@ from conftest import messages_df, record
 from pyspark.sql import functions as F
 from skytrace.operators.alerts import raise_alerts
 from skytrace.operators.parsing import parse_messages, summarizable_states
-from skytrace.operators.traffic import country_summary
-from skytrace.schemas import ALERT_SCHEMA, LATEST_STATE_SCHEMA, POSITION_SCHEMA, SUMMARY_SCHEMA
+from skytrace.operators.traffic import country_summary, hourly_and_daily_from_partials, hourly_and_daily_rollup
+from skytrace.schemas import (
+    ALERT_SCHEMA,
+    LATEST_STATE_SCHEMA,
+    POSITION_SCHEMA,
+    SUMMARY_PARTIALS_SCHEMA,
+    SUMMARY_SCHEMA,
+)
 from skytrace.sources.messages import stream_message_folder
 from skytrace.sources.results import read_result_table
 from skytrace.streaming import jobs
@@ -142,3 +148,19 @@ def test_watermark_drops_observations_behind_it(spark, scratch_dir):
     rows = read_result_table(spark, out, SUMMARY_SCHEMA).collect()
     minutes = sorted((r.window_start.hour, r.window_start.minute, r.aircraft_count) for r in rows)
     assert minutes == [(0, 0, 1), (0, 10, 1)]
+
+
+def test_rollup_of_batch_partials_equals_the_batch_rollup(spark, scratch_dir):
+    # Ten observations 20 s apart per file: file boundaries fall inside minutes.
+    folder = _landed_log(spark, scratch_dir, per_chunk=10)
+    out, chk = f"{scratch_dir}/partials", f"{scratch_dir}/partials_chk"
+    stream = stream_message_folder(spark, folder, max_files_per_trigger=1)
+    jobs.run_to_end(jobs.start_summary_partials_job(stream, out, chk, available_now=True))
+    written = read_result_table(spark, out, SUMMARY_PARTIALS_SCHEMA, partitions=("batch_id",))
+    assert written.select("batch_id").distinct().count() == 4
+    # Some minute and country is split over two batches, so merging is exercised.
+    assert written.groupBy("window_start", "origin_country").count().where("count > 1").count() > 0
+
+    streamed = hourly_and_daily_from_partials(written.drop("batch_id"))
+    batch = hourly_and_daily_rollup(summarizable_states(parse_messages(spark.read.parquet(folder))))
+    assert _sorted(streamed.collect()) == _sorted(batch.collect())
