@@ -103,6 +103,16 @@ def alert_instants(alerts: DataFrame) -> DataFrame:
     )
 
 
+def episode_measures() -> list[Column]:
+    """The figures of an episode over its alert rows: end, count, peak speed, lowest altitude."""
+    return [
+        F.max("api_event_time").alias("episode_end"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.max(nan_to_null("velocity")).alias("peak_velocity_mps"),
+        F.min(nan_to_null("baro_altitude")).alias("lowest_baro_altitude_m"),
+    ]
+
+
 def alert_episodes(instants: DataFrame, gap_seconds: float = EPISODE_GAP_SECONDS, block_seconds: int = 3600) -> DataFrame:
     """Consecutive alerts of one aircraft and rule merged into episodes.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.traffic import hourly_and_daily_from_partials
 from ..schemas import (
+    ALERT_EPISODE_SCHEMA,
     ALERT_SCHEMA,
     ENRICHED_SUMMARY_SCHEMA,
     LATEST_STATE_SCHEMA,
@@ -43,6 +44,15 @@ def alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_result_table(spark, run.output, ALERT_SCHEMA)
 
 
+def alert_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the alert-episode stream over the log; return the episodes the watermark closed."""
+    run = RunFolders(spark, "episodes")
+    jobs.run_to_end(
+        jobs.start_alert_episodes_job(stream_message_log(spark, folder), run.output, run.checkpoint, available_now=True)
+    )
+    return read_result_table(spark, run.output, ALERT_EPISODE_SCHEMA)
+
+
 def position_log_job(spark: SparkSession, folder: str) -> DataFrame:
     run = RunFolders(spark, "positions")
     jobs.run_to_end(

@@ -126,6 +126,19 @@ SUMMARY_PARTIALS_SCHEMA = _struct(
 )
 SUMMARY_PARTIALS_COLUMNS = SUMMARY_PARTIALS_SCHEMA.fieldNames()
 
+# Runs of one aircraft's alerts of one rule.
+ALERT_EPISODE_SCHEMA = _struct(
+    [
+        ("icao24", STRING),
+        ("alert_type", STRING),
+        ("episode_start", TIMESTAMP),
+        ("episode_end", TIMESTAMP),
+        ("alerts", LONG),
+        ("peak_velocity_mps", DOUBLE),
+        ("lowest_baro_altitude_m", DOUBLE),
+    ]
+)
+
 # The same with region and continent from the country dimension.
 ENRICHED_SUMMARY_SCHEMA = _struct(
     [

@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import config
-from ..operators.alerts import raise_alerts
+from ..operators.alerts import EPISODE_GAP_SECONDS, episode_measures, raise_alerts
 from ..operators.parsing import identified_states, parse_messages, parsed_columns, quarantined_messages, summarizable_states
 from ..operators.positions import flatten_latest, newest_state, position_candidates, position_log
 from ..operators.traffic import country_summary, enrich_summary, summary_partials
@@ -147,6 +148,49 @@ def start_watermarked_summary_job(
     return with_trigger(writer, available_now).start()
 
 
+def start_alert_episodes_job(
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    gap_seconds: int = EPISODE_GAP_SECONDS,
+    delay: str = config.WATERMARK_DELAY,
+) -> StreamingQuery:
+    """Append each alert episode once no alert can extend it any more.
+
+    An episode is an event-time session window per aircraft and rule: alerts
+    at most ``gap_seconds`` apart share one (Spark merges sessions whose
+    windows touch). Open sessions live in the state store across batches; a
+    session is written when the watermark (newest alert time minus ``delay``)
+    passes its last alert plus the gap. Alerts behind the watermark are
+    dropped, as is any alert without an aircraft or event time.
+    """
+    alerts = (
+        raise_alerts(parse_messages(messages))
+        .where(F.col("icao24").isNotNull() & F.col("api_event_time").isNotNull())
+        .withWatermark("api_event_time", delay)
+    )
+    episodes = alerts.groupBy(
+        "icao24", "alert_type", F.session_window("api_event_time", f"{int(gap_seconds)} seconds").alias("session")
+    ).agg(*episode_measures())
+    writer = (
+        episodes.select(
+            "icao24",
+            "alert_type",
+            F.col("session.start").alias("episode_start"),
+            "episode_end",
+            "alerts",
+            "peak_velocity_mps",
+            "lowest_baro_altitude_m",
+        )
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", output)
+    )
+    return with_trigger(writer, available_now).start()
+
+
 def start_latest_state_job(
     messages: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from conftest import messages_df, record
 from pyspark.sql import functions as F
 from skytrace.operators.alerts import raise_alerts
 from skytrace.operators.parsing import parse_messages, summarizable_states
 from skytrace.operators.traffic import country_summary, hourly_and_daily_from_partials, hourly_and_daily_rollup
+from skytrace.plans import streams, telemetry
 from skytrace.schemas import (
+    ALERT_EPISODE_SCHEMA,
     ALERT_SCHEMA,
     LATEST_STATE_SCHEMA,
     POSITION_SCHEMA,
@@ -164,3 +167,41 @@ def test_rollup_of_batch_partials_equals_the_batch_rollup(spark, scratch_dir):
     streamed = hourly_and_daily_from_partials(written.drop("batch_id"))
     batch = hourly_and_daily_rollup(summarizable_states(parse_messages(spark.read.parquet(folder))))
     assert _sorted(streamed.collect()) == _sorted(batch.collect())
+
+
+def test_alert_episodes_close_when_the_watermark_passes(spark, scratch_dir):
+    folder = f"{scratch_dir}/messages"
+    out, chk = f"{scratch_dir}/episodes", f"{scratch_dir}/episodes_chk"
+    # Made-up fast aircraft, landed and drained one file at a time: an episode spans the first
+    # two files; an alert at 1000 s moves the watermark to 880 s and closes it; a late alert at
+    # 100 s is dropped; an alert an hour later closes the 1000 s episode and stays open itself.
+    arrivals = [[("abc123", 0, 310.0), ("abc123", 60, 330.0)], [("abc123", 150, 320.0)], [("abc123", 1000, 305.0)]]
+    arrivals += [[("abc123", 100, 400.0)], [("def456", 3600, 301.0)]]
+    offset = 0
+    for batch in arrivals:
+        values = [record(icao24=a, api_time_utc=_iso(t), velocity=v) for a, t, v in batch]
+        _land(spark, folder, values, offset)
+        offset += len(values)
+        stream = stream_message_folder(spark, folder)
+        jobs.run_to_end(jobs.start_alert_episodes_job(stream, out, chk, available_now=True))
+    rows = read_result_table(spark, out, ALERT_EPISODE_SCHEMA).collect()
+    got = sorted((r.icao24, r.alert_type, r.episode_start, r.episode_end, r.alerts, r.peak_velocity_mps) for r in rows)
+    t0 = dt.datetime(2026, 3, 2)
+    assert got == [
+        ("abc123", "HIGH_SPEED", t0, t0 + dt.timedelta(seconds=150), 3, 330.0),
+        ("abc123", "HIGH_SPEED", t0 + dt.timedelta(seconds=1000), t0 + dt.timedelta(seconds=1000), 1, 305.0),
+    ]
+
+
+def test_alert_episodes_job_writes_the_closed_batch_episodes(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    streamed = {tuple(r) for r in streams.alert_episodes_job(spark, folder).collect()}
+    batch = telemetry.alert_episodes(spark, folder)
+    newest = batch.agg(F.max("episode_end")).first()[0]
+    # One batch reads the whole landed log, so nothing is late; the final watermark is the
+    # newest alert time minus two minutes, and an episode closes 120 s after its last alert.
+    closed = dt.timedelta(seconds=240)
+    batch_rows = {tuple(r) for r in batch.collect()}
+    assert streamed <= batch_rows
+    assert {r for r in batch_rows if r[3] + closed < newest} <= streamed
+    assert streamed
