@@ -12,6 +12,10 @@ The only per-key window runs over one summary row per non-empty block; it
 carries the last instant and the last session start of earlier blocks into
 the next block. Its size per key is the key's time span divided by the block
 length, whatever the number of messages.
+
+Spark's ``session_window`` states the same sessions and serves the stream
+form, where a watermark bounds the open state. In a batch over all history it
+clusters each key's rows in one task to merge them, which the blocks avoid.
 """
 
 from __future__ import annotations
