@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from .. import config
 from ..schemas import ALERT_SCHEMA, ENRICHED_SUMMARY_SCHEMA, POSITION_SCHEMA, SUMMARY_SCHEMA
 
-DATABASE = "flight_tracking"
+# Default database the output tables are registered in; every function takes another by argument.
+DATABASE = "aircraft_telemetry"
 
 # Table name -> (schema, output subfolder, partitioned by batch id).
 OUTPUT_TABLES: dict[str, tuple[T.StructType, str, bool]] = {
@@ -38,17 +39,25 @@ def table_ddl(name: str, location: str, database: str = DATABASE) -> str:
     )
 
 
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def register_tables(spark: SparkSession, output_root: str, database: str = DATABASE) -> list[str]:
     """Create the database and the four tables over ``output_root``'s subfolders.
 
     Tables that exist are left as they are; partitions written since are
-    recovered. Returns the qualified table names.
+    recovered. A folder no job has written yet gives an empty table, which a
+    later registration fills. Returns the qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for name, (_, subdir, partitioned) in OUTPUT_TABLES.items():
-        spark.sql(table_ddl(name, f"{output_root.rstrip('/')}/{subdir}", database))
-        if partitioned:
+        location = f"{output_root.rstrip('/')}/{subdir}"
+        spark.sql(table_ddl(name, location, database))
+        if partitioned and _folder_exists(spark, location):
             spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
         names.append(f"{database}.{name}")
     return names
