@@ -29,23 +29,18 @@ def positioned_airborne(parsed: DataFrame) -> DataFrame:
 def flight_instants(observations: DataFrame) -> DataFrame:
     """Positioned airborne observations merged into one row per aircraft and event time.
 
-    Merging runs before the shuffle, so repeated messages cost nothing
-    downstream. The instant's position is the smallest (latitude, longitude)
-    pair, so the result does not depend on arrival order; its top altitude
-    ignores missing and NaN barometric altitudes.
+    ``observations`` carry ``msg_offset``. Merging runs before the shuffle, so
+    repeated messages cost nothing downstream. The instant's position is the
+    one of its earliest message by offset; offsets are unique, so the choice
+    does not depend on arrival order, and the pick is a fixed-width aggregate
+    that Spark hashes rather than sorts. The top altitude ignores missing and
+    NaN barometric altitudes.
     """
-    instants = observations.groupBy("icao24", "api_event_time").agg(
+    return observations.groupBy("icao24", "api_event_time").agg(
         F.count(F.lit(1)).alias("observations"),
-        F.min(F.struct("latitude", "longitude")).alias("position"),
         F.max(nan_to_null("baro_altitude")).alias("top_baro_altitude_m"),
-    )
-    return instants.select(
-        "icao24",
-        "api_event_time",
-        "observations",
-        "top_baro_altitude_m",
-        F.col("position.latitude").alias("latitude"),
-        F.col("position.longitude").alias("longitude"),
+        F.min_by("latitude", "msg_offset").alias("latitude"),
+        F.min_by("longitude", "msg_offset").alias("longitude"),
     )
 
 

@@ -63,12 +63,19 @@ def sessionize(
         return F.unix_micros(F.col(time_col)) - F.unix_micros(prev_time) > F.lit(gap_micros)
 
     # Per block: its first and last instant, and its last start that does not
-    # depend on earlier blocks (any instant but the first).
+    # depend on earlier blocks (any instant but the first). Times are unique per
+    # key, so max_by on time picks the last instant's values; these fixed-width
+    # aggregates are hashed rather than sorted.
     blocks = rows.groupBy(*keys, "_block").agg(
         F.min(F.col(time_col)).alias("_first_time"),
-        F.max(point).alias("_last_point"),
+        F.max(F.col(time_col)).alias("_last_time"),
+        *[F.max_by(c, time_col).alias(f"_last_{c}") for c in carry],
         F.max(F.when(follows_by_more_than_gap(F.col("_prev_in_block.time")), F.col(time_col))).alias("_inner_start"),
     )
+    blocks = blocks.withColumn(
+        "_last_point",
+        F.struct(F.col("_last_time").alias("time"), *[F.col(f"_last_{c}").alias(c) for c in carry]),
+    )
     over_blocks = Window.partitionBy(*keys).orderBy("_block")
     earlier = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_carried_point", F.lag("_last_point").over(over_blocks))

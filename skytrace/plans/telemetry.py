@@ -119,7 +119,8 @@ def flight_segments(spark: SparkSession, folder: str) -> DataFrame:
 
     The merged instants are checkpointed so the log is parsed once.
     """
-    return segments(materialize(flight_instants(positioned_airborne(parsed_log(spark, folder)))))
+    observations = positioned_airborne(parsed_log(spark, folder, carry=("msg_offset",)))
+    return segments(materialize(flight_instants(observations)))
 
 
 def country_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
