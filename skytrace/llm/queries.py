@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, licenses, packing, personal_data, quality, quality_rules, sharding, simhash, url_rules
+from . import decontamination, licenses, packing, passages, personal_data, quality, quality_rules, sharding, simhash, url_rules
 from .common import sha256_text
 from .url_rules import Rule
 
@@ -57,6 +57,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", accepted.alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when passages that earlier documents have are removed."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every tokenised document with its place in a training sequence.
 
