@@ -9,15 +9,17 @@ work, so the text that has to be sorted together is found first:
    theirs, so a document is a row of runs of windows with one anchor each.
 2. Only runs whose anchor occurs in several documents are looked at further.
    Equal runs are the same text; the smallest document keeps it.
-3. The different runs with one anchor are sorted by a suffix array. Equal windows
-   are neighbours there, whatever surrounds them.
+3. The different runs with one anchor are cut down to what each shares with any
+   other around the anchor, and then sorted by a suffix array. Equal windows are
+   neighbours there, whatever surrounds them.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,9 +34,12 @@ ANCHOR = 22
 #: Windows in a run, at most, so that repetitive text gives short runs too.
 LONGEST_RUN = 32
 #: Documents with an anchor from which on its runs are cut into single windows, which spread over all tasks.
-COMMON = 10_000
+COMMON = 200_000
 #: Bytes sorted by one suffix array; a few related runs fit, and small tables are fast.
 SORTED_TOGETHER = 3_000
+PLACES_FOR_ANCHOR = WINDOW - ANCHOR + 1
+#: Bytes beside its anchor that a window can have.
+BESIDE = WINDOW - ANCHOR
 MULTIPLIER = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -52,16 +57,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor hash of each run; none for texts shorter than a window."""
+def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and anchor hash of each run, and the hashes of all possible anchors.
+
+    Texts shorter than a window have no runs.
+    """
     n = len(data)
     if n < WINDOW:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
     powers, inverse = _powers(max(12, n.bit_length()))
     values = _mixed(np.arange(1, 257, dtype=np.uint64))[np.frombuffer(data, np.uint8)]
     sums = np.append(np.uint64(0), np.cumsum(values * powers[:n]))
-    smallest = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[: n - ANCHOR + 1])
-    reach, wanted = 1, WINDOW - ANCHOR + 1
+    smallest = hashes = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[: n - ANCHOR + 1])
+    reach, wanted = 1, PLACES_FOR_ANCHOR
     while reach < wanted:
         step = min(reach, wanted - reach)
         smallest = np.minimum(smallest[:-step], smallest[step:])
@@ -71,7 +79,7 @@ def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parts = -(-size // LONGEST_RUN)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     start, size = np.repeat(start, parts) + nth * LONGEST_RUN, np.repeat(size, parts) - nth * LONGEST_RUN
-    return start, np.minimum(size, LONGEST_RUN), smallest[start]
+    return start, np.minimum(size, LONGEST_RUN), smallest[start], hashes
 
 
 def _codes(anchors: np.ndarray, buckets: int) -> np.ndarray:
@@ -129,13 +137,14 @@ def _candidates(buckets: int):
             rows = []
             for doc, data, codes, common in sorted(zip(batch["doc_id"], batch["data"], batch["codes"], batch["common"]), key=lambda r: r[0]):
                 data = bytes(data)
-                start, size, anchor = runs(data)
+                start, size, anchor, hashes = runs(data)
                 code = _codes(anchor, buckets)
                 wanted = np.isin(code, np.frombuffer(b"".join(codes), np.uint64))
                 start, size, anchor, code = start[wanted], size[wanted], anchor[wanted], code[wanted]
+                middle = hashes[start[:, None] + np.arange(PLACES_FOR_ANCHOR)].argmin(axis=1) if len(start) else start
                 single = np.isin(code, np.frombuffer(b"".join(common), np.uint64))
                 gone: list[list[int]] = []
-                for first, windows, key, cut in zip(start.tolist(), size.tolist(), anchor.view(np.int64).tolist(), single.tolist()):
+                for first, windows, key, cut, mid in zip(*(x.tolist() for x in (start, size, anchor.view(np.int64), single, middle))):
                     step = 1 if cut else windows
                     for at in range(first, first + windows, step):
                         end = at + step + WINDOW - 1
@@ -146,9 +155,9 @@ def _candidates(buckets: int):
                             else:
                                 gone.append([at, end])
                         else:
-                            rows.append((_window_key(content) if cut else key, doc, at, end, content))
-                rows += [(doc, doc, at, end, None) for at, end in gone]
-            yield pd.DataFrame(rows, columns=["key", "doc_id", "first", "end", "content"])
+                            rows.append((_window_key(content) if cut else key, doc, at, end, 0 if cut else mid, content))
+                rows += [(doc, doc, at, end, 0, None) for at, end in gone]
+            yield pd.DataFrame(rows, columns=["key", "doc_id", "first", "end", "anchor_at", "content"])
 
     return of
 
@@ -176,34 +185,78 @@ def _spans(rows: pd.DataFrame) -> pd.DataFrame:
     owners: list[Places] = []
     waiting = 0
 
-    def compare_key(runs_of_key: list[tuple[int, int, int, bytes]]) -> None:
-        nonlocal waiting
-        first_with: dict[bytes, Places] = {}
-        for doc, at, end, content in sorted(runs_of_key, key=lambda r: r[:2]):
-            smallest, places = first_with.setdefault(content, (doc, []))
+    def smallest_owners(placed: Iterable[tuple[int, int, bytes, int]]) -> dict[bytes, tuple[int, list[int], int]]:
+        """Equal texts are removed from all but their smallest document."""
+        owners: dict[bytes, tuple[int, list[int], int]] = {}
+        for doc, at, text, anchor_at in sorted(placed):
+            smallest, places, _ = owners.setdefault(text, (doc, [], anchor_at))
             if smallest < doc:
-                found.append((doc, at, end))
+                found.append((doc, at, at + len(text)))
             else:
                 places.append(at)
-        if len(first_with) > 1:
-            texts.extend(first_with)
-            owners.extend(first_with.values())
-            waiting += sum(map(len, first_with))
+        return owners
+
+    def compare_key(group: list[tuple[int, int, bytes, int]]) -> None:
+        nonlocal waiting
+        different = smallest_owners(group)
+        if len(different) > 1:
+            shared = shared_parts([(text, anchor_at) for text, (_, _, anchor_at) in different.items()])
+            parts = zip(different.items(), shared)
+            different = smallest_owners((d, at + i, text[i:j], 0) for (text, (d, places, _)), (i, j) in parts if j - i >= WINDOW for at in places)
+        if len(different) > 1:
+            texts.extend(different)
+            owners.extend((doc, places) for doc, places, _ in different.values())
+            waiting += sum(map(len, different))
 
     key, group = None, []
-    for row in rows.loc[~sure].itertuples(index=False, name=None):
-        if row[0] != key:
+    asked = rows.loc[~sure, ["key", "doc_id", "first", "content", "anchor_at"]]
+    for of_key, *row in asked.itertuples(index=False, name=None):
+        if of_key != key:
             compare_key(group)
-            key, group = row[0], []
+            key, group = of_key, []
             if waiting > SORTED_TOGETHER:
                 found += repeated_windows(texts, owners)
                 texts, owners, waiting = [], [], 0
-        group.append(row[1:])
+        group.append(tuple(row))
     compare_key(group)
     found += repeated_windows(texts, owners)
     return pd.DataFrame(found, columns=["doc_id", "first", "end"])
 
 
+def shared_parts(texts: list[tuple[bytes, int]]) -> list[tuple[int, int]]:
+    """Start and end of the part of each text that can lie in a window of another one, around their common anchor.
+
+    The texts come with the place of the anchor. A text that has it more than
+    once can be laid over others in several ways: all of them count for the
+    others, and the text itself is left whole.
+    """
+    places = [_places(text, text[at : at + ANCHOR]) for text, at in texts]
+    reach = [[0] * len(texts), [0] * len(texts)]
+    for side, reached in enumerate(reach):
+        beside = []
+        for number, (text, _) in enumerate(texts):
+            for at in places[number]:
+                near = text[at + ANCHOR : at + WINDOW] if side else text[max(0, at - BESIDE) : at][::-1]
+                beside.append((int.from_bytes(near.ljust(BESIDE, b"\0"), "big"), number))
+        beside.sort()
+        for (a, i), (b, j) in pairwise(beside):
+            common = BESIDE - ((a ^ b).bit_length() + 7) // 8
+            reached[i], reached[j] = max(reached[i], common), max(reached[j], common)
+    parts = []
+    for (text, at), of_text, left, right in zip(texts, places, *reach):
+        whole = len(of_text) > 1
+        parts.append((0, len(text)) if whole else (max(0, at - left), min(len(text), at + ANCHOR + right)))
+    return parts
+
+
+def _places(text: bytes, part: bytes) -> list[int]:
+    """Where ``part`` starts in ``text``, overlaps included."""
+    found = [text.find(part)]
+    while found[-1] >= 0:
+        found.append(text.find(part, found[-1] + 1))
+    return found[:-1]
+
+
 def repeated_windows(texts: list[bytes], owners: list[Places]) -> list[tuple[int, int, int]]:
     """Stretches ``(doc, first, end)`` of windows that a text of a smaller document has too.
 
@@ -265,7 +318,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     placed = docs.withColumn("id", F.coalesce("doc_id", F.lit(-(1 << 63)))).repartition("id")
     shared = shared_anchors(docs.filter(f"doc_id is not null and octet_length(data) >= {WINDOW}"), buckets)
     shared = shared.withColumnRenamed("doc_id", "id")
-    compared = placed.join(shared, "id").mapInPandas(_candidates(buckets), f"key long, {SPAN}, content binary")
+    compared = placed.join(shared, "id").mapInPandas(_candidates(buckets), f"key long, {SPAN}, anchor_at int, content binary")
     spans = compared.repartition("key").sortWithinPartitions("key").mapInPandas(_repeated, SPAN)
     by_document = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
 
