@@ -7,8 +7,9 @@ work, so the text that has to be sorted together is found first:
 1. Every window has an anchor, the ``ANCHOR`` bytes in it with the smallest hash.
    Equal windows have equal anchors, and neighbouring windows mostly share
    theirs, so a document is a row of runs of windows with one anchor each.
-2. Only runs whose anchor occurs in several documents are looked at further.
-   Equal runs are the same text; the smallest document keeps it.
+2. Whole copies of an earlier text go at once. In all other documents, only runs
+   whose anchor occurs in several documents are looked at further. Equal runs are
+   the same text; the smallest document keeps it.
 3. The different runs with one anchor are cut down to what each shares with any
    other around the anchor, and then sorted by a suffix array. Equal windows are
    neighbours there, whatever surrounds them.
@@ -26,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import documents_of
+from .common import documents_of, saved
 from .suffixes import suffix_array
 
 WINDOW = 50
@@ -87,10 +88,17 @@ def _codes(anchors: np.ndarray, buckets: int) -> np.ndarray:
     return (anchors >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | anchors & np.uint64(0xFFFFFFFF)
 
 
-def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and length of the documents whose whole text an earlier one has."""
+    hashed = docs.select("doc_id", F.octet_length("data").alias("end"), F.unhex(F.sha2("data", 256)).alias("text"))
+    first = hashed.groupBy("text").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).filter("n > 1")
+    return hashed.join(first, "text").filter("doc_id > first_doc").select("doc_id", "end")
+
+
+def shared_anchors(docs: DataFrame, leave_out: DataFrame, buckets: int) -> DataFrame:
     """``doc_id, codes, common``: anchors of each document that others have too, and those that very many have.
 
-    Anchors travel as packed arrays, one for each bucket and batch of documents.
+    Documents in ``leave_out`` get no row. Anchors travel as packed arrays, one for each bucket and batch of documents.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,7 +128,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
     packed = docs.mapInPandas(pack, "bucket int, codes binary, owners binary")
     shared = packed.groupBy("bucket").applyInPandas(share, "doc_id long, codes binary, common binary")
-    return shared.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"), F.collect_list("common").alias("common"))
+    return shared.join(leave_out, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("codes").alias("codes"), F.collect_list("common").alias("common"))
 
 
 SPAN = "doc_id long, first int, end int"
@@ -316,10 +324,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = documents_of(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data"))
     #: Both joins read this one shuffle of the texts. Its key is never null, so neither adds a filter to it.
     placed = docs.withColumn("id", F.coalesce("doc_id", F.lit(-(1 << 63)))).repartition("id")
-    shared = shared_anchors(docs.filter(f"doc_id is not null and octet_length(data) >= {WINDOW}"), buckets)
-    shared = shared.withColumnRenamed("doc_id", "id")
+    long_enough = docs.filter(f"doc_id is not null and octet_length(data) >= {WINDOW}")
+    copies = saved(later_copies(long_enough))
+    shared = shared_anchors(long_enough, copies, buckets).withColumnRenamed("doc_id", "id")
     compared = placed.join(shared, "id").mapInPandas(_candidates(buckets), f"key long, {SPAN}, anchor_at int, content binary")
     spans = compared.repartition("key").sortWithinPartitions("key").mapInPandas(_repeated, SPAN)
+    spans = spans.union(copies.select("doc_id", F.lit(0), "end"))
     by_document = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
