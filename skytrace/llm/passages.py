@@ -95,10 +95,11 @@ def later_copies(docs: DataFrame) -> DataFrame:
     return hashed.join(first, "text").filter("doc_id > first_doc").select("doc_id", "end")
 
 
-def shared_anchors(docs: DataFrame, leave_out: DataFrame, buckets: int) -> DataFrame:
+def shared_anchors(docs: DataFrame, leave_out: DataFrame, buckets: int, common_from: int) -> DataFrame:
     """``doc_id, codes, common``: anchors of each document that others have too, and those that very many have.
 
-    Documents in ``leave_out`` get no row. Anchors travel as packed arrays, one for each bucket and batch of documents.
+    Documents in ``leave_out`` get no row. Anchors travel as packed arrays, one for each bucket and batch of documents;
+    the ids that go with them as steps from one to the next, which compress well.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,16 +110,16 @@ def shared_anchors(docs: DataFrame, leave_out: DataFrame, buckets: int) -> DataF
             order = np.argsort(codes >> np.uint64(32), kind="stable")
             codes, owner = codes[order], owner[order]
             cuts = np.searchsorted(codes >> np.uint64(32), np.arange(buckets + 1))
-            rows = [(b, codes[i:j].astype("<u4").tobytes(), owner[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+            rows = [(b, codes[i:j].astype("<u4").tobytes(), np.diff(owner[i:j], prepend=0).tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
             yield pd.DataFrame(rows, columns=["bucket", "codes", "owners"])
 
     def share(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
         codes = np.frombuffer(b"".join(packed["codes"]), "<u4")
-        owners = np.frombuffer(b"".join(packed["owners"]), np.int64)
+        owners = np.concatenate([np.cumsum(np.frombuffer(steps, np.int64)) for steps in packed["owners"]])
         _, which, count = np.unique(codes, return_inverse=True, return_counts=True)
         several = count[which] > 1
         order = np.argsort(owners[several], kind="stable")
-        owners, codes, common = owners[several][order], codes[several][order], (count[which] >= COMMON)[several][order]
+        owners, codes, common = owners[several][order], codes[several][order], (count[which] >= common_from)[several][order]
         full = np.uint64(key[0]) << np.uint64(32) | codes.astype(np.uint64)
         docs, first = np.unique(owners, return_index=True)
         parts = list(zip(first, np.append(first[1:], len(owners))))
@@ -311,13 +312,15 @@ def _outcome(data: bytes | None, firsts: np.ndarray | None, ends: np.ndarray | N
     return len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, common_from: int = COMMON) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every row of ``docs``.
 
     ``doc_id`` is an integer that names one text. Texts are taken as UTF-8 and a
     null text as empty. Matches never cross documents, and all strings are judged
     on the texts as they came. Documents without an id are returned whole and do
-    not count as earlier than others; nor do rows of the same id.
+    not count as earlier than others; nor do rows of the same id. ``common_from``
+    is the number of documents from which on an anchor counts as very common; it
+    changes how the work is spread, not the result.
     """
     spark = docs.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -326,7 +329,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     placed = docs.withColumn("id", F.coalesce("doc_id", F.lit(-(1 << 63)))).repartition("id")
     long_enough = docs.filter(f"doc_id is not null and octet_length(data) >= {WINDOW}")
     copies = saved(later_copies(long_enough))
-    shared = shared_anchors(long_enough, copies, buckets).withColumnRenamed("doc_id", "id")
+    shared = shared_anchors(long_enough, copies, buckets, common_from).withColumnRenamed("doc_id", "id")
     compared = placed.join(shared, "id").mapInPandas(_candidates(buckets), f"key long, {SPAN}, anchor_at int, content binary")
     spans = compared.repartition("key").sortWithinPartitions("key").mapInPandas(_repeated, SPAN)
     spans = spans.union(copies.select("doc_id", F.lit(0), "end"))
