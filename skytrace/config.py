@@ -26,14 +26,10 @@ ENRICHED_SUMMARY_DIR = "country_summary_enriched"
 POSITION_LOG_DIR = "latest_aircraft"
 ALERTS_DIR = "alerts"
 
-# Dimension tables larger than this are joined without a broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
 # Report sizes.
 TOP_COUNTRIES = 12
 TOP_POSITIONS = 15
 RECENT_ALERTS = 25
-SQL_REPORT_ROWS = 10
 
 # Fallback values used by the reports and alert key.
 UNKNOWN_PLACE = "Unknown"

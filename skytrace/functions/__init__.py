@@ -1,12 +1,13 @@
 """Column expressions shared by the operators: time, text, numbers and records."""
 
-from .numeric import marker_size, nan_to_null, round_half_up, speed_label
-from .records import parse_record, record_json, record_struct
+from .numeric import marker_size, nan_to_null, speed_label
+from .records import parse_record, parse_whole_object, record_json, record_struct
 from .text import clean_callsign, message_key
-from .timefmt import epoch_to_iso, instant_to_iso, parse_instant, run_time
+from .timefmt import epoch_to_instant, epoch_to_iso, instant_to_iso, parse_instant, run_time
 
 __all__ = [
     "clean_callsign",
+    "epoch_to_instant",
     "epoch_to_iso",
     "instant_to_iso",
     "marker_size",
@@ -16,7 +17,6 @@ __all__ = [
     "parse_record",
     "record_json",
     "record_struct",
-    "round_half_up",
     "run_time",
     "speed_label",
 ]

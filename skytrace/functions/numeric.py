@@ -13,11 +13,6 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(to_col(value), F.lit(None).cast("double"))
 
 
-def round_half_up(value: ColumnOrName, places: int) -> Column:
-    """Round half away from zero on the value's decimal text; NaN stays NaN."""
-    return F.round(to_col(value), places)
-
-
 def speed_label(velocity: ColumnOrName) -> Column:
     """Speed to one decimal, halves to even, followed by `` m/s``; null reads as 0."""
     tenths = F.rint(F.coalesce(to_col(velocity), F.lit(0.0)) * 10) / 10

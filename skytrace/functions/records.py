@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from ._util import ColumnOrName, to_col
 
+_END = "_end"
+_DOUBLE_FIELDS = [f.name for f in RECORD_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
+# A double field whose value is the quoted text "NaN".
+_QUOTED_NAN = f'("(?:{"|".join(_DOUBLE_FIELDS)})"\\s*:\\s*)"NaN"'
+
 
 def record_struct() -> Column:
     """The 22 record fields of the current row as one struct, in record order."""
@@ -15,14 +21,38 @@ def record_struct() -> Column:
 
 
 def record_json() -> Column:
-    """The record as a JSON object with null fields written out."""
-    return F.to_json(record_struct(), {"ignoreNullFields": "false"})
+    """The record as a JSON object with null fields written out and NaN as a bare word."""
+    text = F.to_json(record_struct(), {"ignoreNullFields": "false"})
+    return _if_has(text, '"NaN"', F.regexp_replace(text, _QUOTED_NAN, "$1NaN"))
 
 
 def parse_record(text: ColumnOrName) -> Column:
-    """JSON text to the record struct.
+    """JSON text to the record struct, null unless the text is one whole JSON object.
+
+    A field of the wrong type becomes null on its own. JSON ``NaN`` and integers
+    are valid doubles; the text ``"NaN"`` in quotes is not.
+    """
+    return parse_whole_object(text, RECORD_SCHEMA)
+
+
+def parse_whole_object(text: ColumnOrName, schema: T.StructType) -> Column:
+    """JSON text to a struct, null unless the text is one object with nothing but white space around it.
 
-    A field of the wrong type becomes null on its own; text that is not a
-    JSON object nulls every field. JSON ``NaN`` and integers are valid doubles.
+    The parser stops after the first value of a text. So the text is read as the
+    first of two elements of an array, whose second is known: only if both come
+    out, and no more, was the text whole.
     """
-    return F.from_json(to_col(text), RECORD_SCHEMA)
+    text = to_col(text)
+    text = _if_has(text, '"NaN"', F.regexp_replace(text, _QUOTED_NAN, "$1null"))
+    closed = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), closed)
+
+    def whole(items: Column) -> Column:
+        complete = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_END].eqNullSafe(F.lit(1))
+        return F.when(complete, F.struct(*[F.get(items, 0)[f.name].alias(f.name) for f in schema.fields]))
+
+    return F.get(F.transform(F.array(parsed), whole), 0)
+
+
+def _if_has(text: Column, part: str, changed: Column) -> Column:
+    return F.when(text.contains(part), changed).otherwise(text)

@@ -12,6 +12,8 @@ ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 _SECONDS_PER_DAY = 86400
 _MICROS_PER_SECOND = 1_000_000
+# The first second of year 1 and the last of year 9999: what four-digit years can show.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def parse_instant(text: ColumnOrName) -> Column:
@@ -25,7 +27,7 @@ def parse_instant(text: ColumnOrName) -> Column:
 
 def _utc_text(seconds: Column) -> Column:
     tod = F.pmod(seconds, F.lit(_SECONDS_PER_DAY))
-    day = ((seconds - tod) / F.lit(_SECONDS_PER_DAY)).cast("int")
+    day = ((seconds - tod) / F.lit(_SECONDS_PER_DAY)).try_cast("int")
     date_text = F.date_from_unix_date(day).cast("string")
     clock = F.format_string(
         "%02d:%02d:%02d",
@@ -37,9 +39,23 @@ def _utc_text(seconds: Column) -> Column:
 
 
 def epoch_to_iso(epoch_seconds: ColumnOrName) -> Column:
-    """Epoch seconds as ``yyyy-MM-ddTHH:mm:ss+00:00``; null stays null."""
+    """Epoch seconds as ``yyyy-MM-ddTHH:mm:ss+00:00``.
+
+    Null stays null, and so does any number outside the years 1 to 9999, such as
+    an epoch in milliseconds.
+    """
     seconds = to_col(epoch_seconds).cast("long")
-    return F.when(seconds.isNotNull(), F.concat(_utc_text(seconds), F.lit("+00:00")))
+    return F.when(_has_date(seconds), F.concat(_utc_text(seconds), F.lit("+00:00")))
+
+
+def epoch_to_instant(epoch_seconds: ColumnOrName) -> Column:
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
+    seconds = to_col(epoch_seconds).cast("long")
+    return F.when(_has_date(seconds), F.timestamp_seconds(seconds))
+
+
+def _has_date(seconds: Column) -> Column:
+    return seconds.between(_FIRST_SECOND, _LAST_SECOND)
 
 
 def instant_to_iso(instant: ColumnOrName) -> Column:

@@ -13,7 +13,6 @@ from .alerts import (
 )
 from .archives import ArchiveScan, scan_archive
 from .flights import flight_instants, flight_segments, positioned_airborne
-from .joins import bounded_broadcast
 from .parsing import (
     airborne_states,
     identified_states,
@@ -53,7 +52,6 @@ __all__ = [
     "alert_episodes",
     "alert_instants",
     "approx_distinct_aircraft",
-    "bounded_broadcast",
     "cap_snapshot",
     "country_summary",
     "default_rules",

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions import parse_instant, parse_record
+from ..functions import parse_instant, parse_record, parse_whole_object
 from ..schemas import PARSED_COLUMNS
 
 
@@ -73,17 +74,17 @@ def summarizable_states(parsed: DataFrame) -> DataFrame:
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages the jobs drop silently, with the reason.
 
-    ``unparseable``: the value is not one JSON object (missing, truncated, an
-    array or a scalar). ``no_icao24``: an object without an aircraft address.
+    ``unparseable``: the value is not one whole JSON object (missing, blank,
+    truncated, followed by more text, an array or a scalar). ``no_icao24``: an object without an aircraft address.
     Only the address is decoded, so the check is cheaper than a full parse.
     """
     text = F.col("value").cast("string")
-    probe = F.from_json(text, "icao24 STRING, _malformed STRING", {"columnNameOfCorruptRecord": "_malformed"})
+    probe = parse_whole_object(text, T.StructType([T.StructField("icao24", T.StringType())]))
     checked = messages.select(
         "msg_offset", "broker_time", text.alias("value_text"), probe.alias("probe")
     )
     reason = (
-        F.when(F.col("value_text").isNull() | F.col("probe._malformed").isNotNull(), F.lit("unparseable"))
+        F.when(F.col("probe").isNull(), F.lit("unparseable"))
         .when(F.col("probe.icao24").isNull(), F.lit("no_icao24"))
     )
     return (

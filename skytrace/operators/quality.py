@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..session import ensure_checkpoint_dir
 
 
-def _exact_copies(messages: DataFrame) -> DataFrame:
-    """Group messages by key and the full value bytes; keep groups of two or more."""
+def duplicate_messages(messages: DataFrame) -> DataFrame:
+    """Groups of two or more messages with equal key and byte-identical value.
+
+    Values are compared by length and SHA-256, so only these narrow columns are
+    shuffled, not the values. Null keys group together, and so do null values.
+    """
     return (
-        messages.groupBy("key", "value")
+        messages.groupBy("key", F.length("value").alias("value_length"), F.sha2("value", 256).alias("value_sha256"))
         .agg(
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
@@ -25,59 +28,6 @@ def _exact_copies(messages: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(messages: DataFrame) -> DataFrame:
-    return messages.select(
-        "key",
-        "value",
-        "msg_offset",
-        F.length("value").alias("value_length"),
-        F.xxhash64("value").alias("value_hash"),
-    )
-
-
-def duplicate_candidates(messages: DataFrame) -> DataFrame:
-    """Key, value length and value hash of every fingerprint seen at two or more offsets.
-
-    Only these narrow columns are shuffled, not the values. Equal values always
-    share a fingerprint; a shared fingerprint does not prove equal values, so
-    the candidates are checked again byte by byte.
-    """
-    return (
-        _fingerprint(messages)
-        .groupBy("key", "value_length", "value_hash")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-        .drop("copies")
-    )
-
-
-def duplicate_messages(messages: DataFrame, candidate_limit: int | None = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Groups of two or more messages with equal key and byte-identical value.
-
-    Messages that differ in any byte are not copies. A log's values are most of
-    its bytes, so grouping on them shuffles the whole log. Instead the repeated
-    fingerprints are found first over a few narrow columns and written to the
-    shared checkpoint folder. When at most ``candidate_limit`` of them exist
-    they are broadcast, and only the messages that match one (null-safely, as
-    grouping puts nulls together) are grouped on their full value, which keeps
-    the answer exact. With more candidates (or
-    ``candidate_limit=None``) the messages are grouped on the value directly.
-    """
-    if candidate_limit is None:
-        return _exact_copies(messages)
-    candidates = duplicate_candidates(messages)
-    ensure_checkpoint_dir(messages.sparkSession)
-    candidates = candidates.checkpoint(eager=True)
-    if candidates.limit(candidate_limit + 1).count() > candidate_limit:
-        return _exact_copies(messages)
-    fingerprinted = _fingerprint(messages).alias("m")
-    same = [
-        F.col(f"m.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("key", "value_length", "value_hash")
-    ]
-    matched = fingerprinted.join(F.broadcast(candidates.alias("c")), same[0] & same[1] & same[2], "left_semi")
-    return _exact_copies(matched)
-
-
 def offset_blocks(low: int, high: int, max_blocks: int = 1 << 17, min_width: int = 1 << 16) -> int:
     """Width of the offset ranges that split the log into at most ``max_blocks`` blocks.
 

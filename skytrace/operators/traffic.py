@@ -9,7 +9,6 @@ from .. import config
 from ..functions import run_time
 from ..functions.geo import grid_cell
 from ..schemas import ENRICHED_SUMMARY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_PARTIALS_COLUMNS
-from .joins import bounded_broadcast
 
 
 def minute_windows(states: DataFrame, duration: str = config.WINDOW_DURATION) -> DataFrame:
@@ -72,15 +71,13 @@ def enrich_summary(summary: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each summary row with the region and continent of its country.
 
     The match is exact. A country listed n times gives n rows; a missing
-    country or a null value gives ``Unknown``. The dimension is broadcast
-    only after its row count is checked.
+    country or a null value gives ``Unknown``. Spark broadcasts the dimension if
+    its size in bytes allows it.
     """
-    dim = bounded_broadcast(
-        dimension.select(
-            F.col("country").alias("dim_country"),
-            F.col("region").alias("dim_region"),
-            F.col("continent").alias("dim_continent"),
-        )
+    dim = dimension.select(
+        F.col("country").alias("dim_country"),
+        F.col("region").alias("dim_region"),
+        F.col("continent").alias("dim_continent"),
     )
     joined = summary.join(dim, summary["origin_country"] == dim["dim_country"], "left")
     return joined.withColumns(
@@ -99,7 +96,7 @@ def distinct_aircraft_per_window(windowed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_aircraft(windowed: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def approx_distinct_aircraft(windowed: DataFrame, relative_sd: float = 0.03) -> DataFrame:
     """Per window and country: a HyperLogLog++ estimate of distinct aircraft.
 
     Its state is a fixed-size sketch per group, merged after the shuffle, so

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import parse_record
+from ..functions import epoch_to_instant, parse_record
 from ..operators.archives import scan_archive
 from ..operators.parsing import is_airborne
 from ..operators.snapshots import (
@@ -31,9 +31,23 @@ from ..sources.snapshots import read_poll_snapshots
 from .common import RunFolders
 
 
-def publish_messages(messages: DataFrame, path: str) -> None:
-    """Append keyed messages to a landed topic folder."""
-    messages.write.mode("append").parquet(path)
+def publish_messages(messages: DataFrame, path: str, order: tuple[str, ...]) -> None:
+    """Write keyed messages to a new landed topic folder, as a message log in the order of the ``order`` columns.
+
+    Offsets are unique and rise in that order, with gaps. All messages get
+    partition 0 and the time of the run as their broker time.
+    """
+    (
+        messages.orderBy(*order)
+        .withColumns(
+            {
+                "msg_offset": F.monotonically_increasing_id(),
+                "msg_partition": F.lit(0),
+                "broker_time": F.current_timestamp(),
+            }
+        )
+        .write.parquet(path)
+    )
 
 
 def publish_to_kafka(
@@ -86,7 +100,7 @@ def poll_publish_job(spark: SparkSession, folder: str, n: int = config.PUBLISH_C
     """
     run = RunFolders(spark, "publish")
     records = normalize(cap(read_poll_snapshots(spark, folder), n))
-    publish_messages(encode_messages(records, carry=("poll_id", "state_index")), run.output)
+    publish_messages(encode_messages(records, carry=("poll_id", "state_index")), run.output, ("poll_id", "state_index"))
     return read_published(spark, run.output, ("poll_id", "state_index"))
 
 
@@ -111,17 +125,22 @@ def archive_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return scan_archive(read_archive_lines(spark, folder)).rejected
 
 
-def archive_replay_job(spark: SparkSession, folder: str, at: Column | None = None) -> DataFrame:
-    """Replay accepted archive records as messages with every time set to ``at``.
+def archive_replay_job(
+    spark: SparkSession, folder: str, at: Column | None = None, original_times: bool = False
+) -> DataFrame:
+    """Replay accepted archive records as messages, in file and line order, with every time set to ``at``.
 
-    ``at`` defaults to the run's current time. Rejected files publish
+    ``at`` defaults to the run's current time; with ``original_times`` the
+    records keep the times that they have. Rejected files publish
     nothing; they are written, with their reasons, next to the messages.
     """
     run = RunFolders(spark, "replay")
     scan = scan_archive(read_archive_lines(spark, folder))
     scan.rejected.write.mode("overwrite").parquet(run.sub("rejected"))
-    restamped = restamp_states(scan.records, at if at is not None else F.current_timestamp())
-    publish_messages(encode_messages(restamped, carry=("file_name", "line_no")), run.output)
+    records = scan.records
+    if not original_times:
+        records = restamp_states(records, at if at is not None else F.current_timestamp())
+    publish_messages(encode_messages(records, carry=("file_name", "line_no")), run.output, ("file_name", "line_no"))
     return read_published(spark, run.output, ("file_name", "line_no"))
 
 
@@ -141,6 +160,6 @@ def snapshot_country_summary(spark: SparkSession, folder: str, n: int = config.P
         F.col("icao24").isNotNull()
         & is_airborne()
         & F.col("origin_country").isNotNull()
-        & F.col("api_time").isNotNull()
-    ).withColumn("api_event_time", F.timestamp_seconds("api_time"))
+    ).withColumn("api_event_time", epoch_to_instant("api_time"))
+    observations = observations.where(F.col("api_event_time").isNotNull())
     return country_summary(observations)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import config
 from ..operators.traffic import hourly_and_daily_from_partials
 from ..schemas import (
     ALERT_EPISODE_SCHEMA,
     ALERT_SCHEMA,
     ENRICHED_SUMMARY_SCHEMA,
     LATEST_STATE_SCHEMA,
+    PARSED_SCHEMA,
     POSITION_SCHEMA,
     QUARANTINE_SCHEMA,
     SUMMARY_PARTIALS_SCHEMA,
@@ -25,15 +27,19 @@ from ..sources.messages import stream_message_log
 from ..sources.results import read_result_table
 from ..streaming import jobs
 from ..streaming.sinks import latest_version
+from ..streaming.modes import start_mode
+from . import dashboard
+from .catalog import register_tables
 from .common import RunFolders
-from .telemetry import identified
 
 
 def console_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the console check over the log; return the identified states it printed from."""
+    """Run the console check over the log; return the identified states that it wrote and printed from."""
     run = RunFolders(spark, "console")
-    jobs.run_to_end(jobs.start_console_job(stream_message_log(spark, folder), run.checkpoint, available_now=True))
-    return identified(spark, folder)
+    jobs.run_to_end(
+        jobs.start_console_job(stream_message_log(spark, folder), run.output, run.checkpoint, available_now=True)
+    )
+    return read_result_table(spark, run.output, PARSED_SCHEMA)
 
 
 def alerts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +103,47 @@ def enriched_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_result_table(spark, run.output, ENRICHED_SUMMARY_SCHEMA)
 
 
+def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the summary, position and alert jobs, register their tables, and return all headline figures in one row.
+
+    The figures are computed from the written tables alone, so the log is parsed
+    once for each job however many figures there are.
+    """
+    run = RunFolders(spark, "dashboard")
+    outputs = {
+        "enriched-summary": config.ENRICHED_SUMMARY_DIR,
+        "latest-positions": config.POSITION_LOG_DIR,
+        "alerts": config.ALERTS_DIR,
+    }
+    for mode, table in outputs.items():
+        jobs.run_to_end(
+            start_mode(
+                mode,
+                stream_message_log(spark, folder),
+                f"{run.output}/{table}",
+                f"{run.checkpoint}/{table}",
+                lambda: read_country_dimension(spark, folder),
+                available_now=True,
+            )
+        )
+    database = "dashboard_" + run.root.rpartition("-")[2]
+    register_tables(spark, run.output, database)
+    summary, positions, alerts = (
+        spark.table(f"{database}.{t}") for t in ("aircraft_country_summary_enriched", "latest_aircraft_states", "aircraft_alerts")
+    )
+    current = dashboard.current_window(summary)
+    figures = [
+        dashboard.kpi_active_aircraft(current),
+        dashboard.kpi_country_count(current),
+        dashboard.kpi_avg_speed(current),
+        dashboard.kpi_alert_count(alerts),
+        dashboard.kpi_position_count(positions),
+        dashboard.kpi_fastest_speed(positions),
+        dashboard.kpi_airborne_count(positions),
+    ]
+    return spark.range(1).select(*[figure.scalar().alias(figure.columns[0]) for figure in figures])
+
+
 def watermarked_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     run = RunFolders(spark, "watermarked")
     jobs.run_to_end(
@@ -119,6 +166,8 @@ def quarantined_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validating console job; return the side table of quarantined messages."""
     run = RunFolders(spark, "quarantine")
     jobs.run_to_end(
-        jobs.start_quarantine_job(stream_message_log(spark, folder), run.output, run.checkpoint, available_now=True)
+        jobs.start_quarantine_job(
+            stream_message_log(spark, folder), run.output, run.sub("accepted"), run.checkpoint, available_now=True
+        )
     )
     return read_result_table(spark, run.output, QUARANTINE_SCHEMA)

@@ -16,23 +16,14 @@ from .tables import read_table, stream_path
 MESSAGE_TABLE = "state_messages"
 
 
-def read_message_log(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
-    """The whole landed log as a batch DataFrame.
+def read_message_log(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """The whole landed log as a batch DataFrame, read as it lies.
 
-    Parsing JSON is CPU-bound, so a log stored in fewer splits than there are
-    cores (a small file with few row groups) is spread round-robin over
-    ``min_partitions`` (default: the default parallelism). A large log
-    already has enough splits and is read as it lies, without a shuffle.
+    ``partitions`` deals the rows out anew, which can help when a few large row
+    groups hold the whole log and many cores are free to parse it.
     """
     log = read_table(spark, folder, MESSAGE_TABLE, MESSAGE_LOG_SCHEMA)
-    return spread(log, min_partitions or spark.sparkContext.defaultParallelism)
-
-
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions; unchanged when it has enough."""
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
+    return log.repartition(partitions) if partitions else log
 
 
 def stream_message_log(

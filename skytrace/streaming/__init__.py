@@ -2,6 +2,7 @@
 
 from .jobs import (
     run_to_end,
+    start_alert_episodes_job,
     start_alerts_job,
     start_console_job,
     start_country_summary_job,
@@ -9,11 +10,13 @@ from .jobs import (
     start_latest_state_job,
     start_position_log_job,
     start_quarantine_job,
+    start_summary_partials_job,
     start_watermarked_summary_job,
 )
 
 __all__ = [
     "run_to_end",
+    "start_alert_episodes_job",
     "start_alerts_job",
     "start_console_job",
     "start_country_summary_job",
@@ -21,5 +24,6 @@ __all__ = [
     "start_latest_state_job",
     "start_position_log_job",
     "start_quarantine_job",
+    "start_summary_partials_job",
     "start_watermarked_summary_job",
 ]

@@ -20,19 +20,24 @@ from ..operators.alerts import EPISODE_GAP_SECONDS, episode_measures, raise_aler
 from ..operators.parsing import identified_states, parse_messages, parsed_columns, quarantined_messages, summarizable_states
 from ..operators.positions import flatten_latest, newest_state, position_candidates, position_log
 from ..operators.traffic import country_summary, enrich_summary, summary_partials
-from .sinks import aggregate_and_write, print_sample, with_trigger, write_batch_partition, write_version
+from .sinks import aggregate_and_write, print_sample, require_own_output, with_trigger, write_batch_partition, write_version
 
 
 def start_console_job(
-    messages: DataFrame, checkpoint: str, available_now: bool = False, num_rows: int = 20
+    messages: DataFrame, output: str, checkpoint: str, available_now: bool = False, num_rows: int = 20
 ) -> StreamingQuery:
-    """Parse the log, keep identified states and print a sample of each batch, as a parsing check."""
+    """Parse the log, keep identified states and print a sample of each batch, as a parsing check.
+
+    The states of each batch are written under its batch id, and the sample is
+    read from there, so what is printed is what was kept.
+    """
+    require_own_output(messages.sparkSession, output, checkpoint)
     states = parsed_columns(identified_states(parse_messages(messages)))
-    writer = (
-        states.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: print_sample(batch, batch_id, num_rows))
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        print_sample(write_batch_partition(batch, output, batch_id), batch_id, num_rows)
+
+    writer = states.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handle)
     return with_trigger(writer, available_now).start()
 
 
@@ -79,6 +84,7 @@ def start_country_summary_job(
     up to the count over the whole input. Empty batches write nothing; a
     retried batch replaces its earlier attempt.
     """
+    require_own_output(messages.sparkSession, output, checkpoint)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         aggregate_and_write(summarize_batch, output)
     )
@@ -95,6 +101,7 @@ def start_summary_partials_job(
     of the log. Empty batches write nothing; a retried batch replaces its
     earlier attempt.
     """
+    require_own_output(messages.sparkSession, output, checkpoint)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         aggregate_and_write(lambda batch: summary_partials(summarizable_states(parse_messages(batch))), output)
     )
@@ -117,6 +124,7 @@ def start_enriched_summary_job(
     def transform(batch: DataFrame) -> DataFrame:
         return enrich_summary(summarize_batch(batch), load_dimension())
 
+    require_own_output(messages.sparkSession, output, checkpoint)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         aggregate_and_write(transform, output)
     )
@@ -201,6 +209,7 @@ def start_latest_state_job(
     row. After each batch the full table is written as a new ``version=N``
     (a retry rewrites the same version); readers take the newest version.
     """
+    require_own_output(messages.sparkSession, table_path, checkpoint)
     newest = (
         position_candidates(parse_messages(messages, carry=("msg_offset",)))
         .groupBy("icao24")
@@ -215,16 +224,19 @@ def start_latest_state_job(
 
 
 def start_quarantine_job(
-    messages: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = False, num_rows: int = 20
+    messages: DataFrame, quarantine_path: str, accepted_path: str, checkpoint: str, available_now: bool = False, num_rows: int = 20
 ) -> StreamingQuery:
-    """Set aside messages the jobs would drop, with the reason; print a sample of the rest.
+    """Set aside messages the jobs would drop, with the reason; write the others and print a sample of them.
 
-    Quarantined rows of each batch are written under its batch id.
+    Both tables hold the rows of each batch under its batch id.
     """
+    require_own_output(messages.sparkSession, quarantine_path, checkpoint)
+    require_own_output(messages.sparkSession, accepted_path, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(quarantined_messages(batch), quarantine_path, batch_id)
-        print_sample(parsed_columns(identified_states(parse_messages(batch))), batch_id, num_rows)
+        accepted = parsed_columns(identified_states(parse_messages(batch)))
+        print_sample(write_batch_partition(accepted, accepted_path, batch_id), batch_id, num_rows)
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return with_trigger(writer, available_now).start()

@@ -4,11 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
+def require_own_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Refuse to start a job on a new checkpoint when its output folder holds data already.
+
+    Batches are numbered from 0 on a new checkpoint and written under their
+    number, so they would replace the rows of an earlier job.
+    """
+
+    def files(path: str) -> bool:
+        at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        system = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return system.exists(at) and len(system.listStatus(at)) > 0
+
+    if files(output) and not files(f"{checkpoint.rstrip('/')}/offsets"):
+        raise ValueError(f"{output} holds the output of another checkpoint than {checkpoint}; give this job a folder of its own")
+
+
 def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None = None) -> DataStreamWriter:
     """Drain what is available and stop, or run batches continuously."""
     if available_now:
@@ -18,13 +34,16 @@ def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time:
     return writer
 
 
-def write_batch_partition(df: DataFrame, output_path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, output_path: str, batch_id: int) -> DataFrame:
     """Write one micro-batch's rows under ``batch_id=N``, replacing an earlier attempt.
 
     A retried batch rewrites the same folder, so the table never holds a
-    batch twice. Readers recover ``batch_id`` as a partition column.
+    batch twice. Readers recover ``batch_id`` as a partition column. Returns the
+    rows as written.
     """
-    df.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
+    path = f"{output_path.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_version(df: DataFrame, table_path: str, version: int) -> None:

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from conftest import record
-from skytrace.operators.quality import duplicate_candidates, duplicate_messages, late_observations
+from skytrace.operators.quality import duplicate_messages, late_observations
 from skytrace.schemas import MESSAGE_LOG_SCHEMA
 
 T0 = dt.datetime(2026, 3, 2)
@@ -63,11 +63,10 @@ def odd_pairs():
     ]
 
 
-@pytest.mark.parametrize("limit", [None, 0, 100])
-def test_duplicates_match_brute_force(spark, limit):
+def test_duplicates_match_brute_force(spark):
     rows = log_rows(odd_pairs())
     log = spark.createDataFrame(rows, MESSAGE_LOG_SCHEMA).repartition(4)
-    got = sorted((tuple(r) for r in duplicate_messages(log, candidate_limit=limit).collect()), key=by_first_offset)
+    got = sorted((tuple(r) for r in duplicate_messages(log).collect()), key=by_first_offset)
     assert got == brute_force_copies(rows)
 
 
@@ -82,9 +81,12 @@ def test_duplicates_of_many_random_messages(spark):
     assert got == brute_force_copies(rows)
 
 
-def test_candidates_are_narrow(spark):
+def test_duplicates_shuffle_no_values(spark):
     log = spark.createDataFrame(log_rows(odd_pairs()), MESSAGE_LOG_SCHEMA)
-    assert duplicate_candidates(log).columns == ["key", "value_length", "value_hash"]
+    plan = duplicate_messages(log)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "value#" not in shuffles[0]
+    assert "keys=[key#" in plan and "keys=[key#, value#" not in plan
 
 
 def brute_force_late(rows, delay):
