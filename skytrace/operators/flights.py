@@ -78,3 +78,26 @@ def flight_segments(instants: DataFrame, gap_seconds: float = FLIGHT_GAP_SECONDS
             "top_baro_altitude_m",
         )
     )
+
+
+def ground_changes(observations: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """Every take-off and landing: an observation whose ground status differs from the one before.
+
+    ``observations`` carry ``msg_offset``, an aircraft address, an event time and
+    a ground status. Messages of one aircraft and time count as one, the first
+    by offset, so repeated messages change nothing.
+    """
+    values = F.struct("on_ground", "callsign", "origin_country", "latitude", "longitude")
+    instants = observations.groupBy("icao24", "api_event_time").agg(F.min_by(values, "msg_offset").alias("v"))
+    instants = instants.select("icao24", "api_event_time", "v.*")
+    in_order = sessionize(instants, ["icao24"], "api_event_time", 0, block_seconds, carry=("on_ground",))
+    return in_order.where(F.col("prev.on_ground") != F.col("on_ground")).select(
+        "icao24",
+        F.col("api_event_time").alias("event_time"),
+        F.when(F.col("on_ground"), F.lit("LANDING")).otherwise(F.lit("TAKEOFF")).alias("movement"),
+        F.col("prev.time").alias("previous_time"),
+        "callsign",
+        "origin_country",
+        "latitude",
+        "longitude",
+    )

@@ -83,3 +83,15 @@ def late_observations(
         .where(F.col("lateness_seconds") > F.lit(float(delay_seconds)))
         .select("msg_offset", "icao24", "origin_country", "api_event_time", "max_prior_event_time", "lateness_seconds")
     )
+
+
+def unmatched_countries(states: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Countries of summarizable ``states`` that the dimension does not list, with what it may list them as.
+
+    ``listed_country`` is the first listed country that differs only in case or
+    in spaces at either end.
+    """
+    observed = states.groupBy("origin_country").agg(F.count(F.lit(1)).alias("observations"))
+    missing = observed.join(dimension.select(F.col("country").alias("origin_country")), "origin_country", "left_anti")
+    similar = dimension.groupBy(F.lower(F.trim("country")).alias("spelling")).agg(F.min("country").alias("listed_country"))
+    return missing.join(similar, F.lower(F.trim("origin_country")) == F.col("spelling"), "left").drop("spelling")

@@ -125,6 +125,17 @@ def archive_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return scan_archive(read_archive_lines(spark, folder)).rejected
 
 
+def publish_archives(lines: DataFrame, topic: str, rejected: str, at: Column | None = None) -> None:
+    """Publish the records of all accepted archive files in file and line order; list the other files in ``rejected``.
+
+    With ``at`` every time of every record is set to that instant; else the records keep theirs.
+    """
+    scan = scan_archive(lines)
+    scan.rejected.write.parquet(rejected)
+    records = scan.records if at is None else restamp_states(scan.records, at)
+    publish_messages(encode_messages(records, carry=("file_name", "line_no")), topic, ("file_name", "line_no"))
+
+
 def archive_replay_job(
     spark: SparkSession, folder: str, at: Column | None = None, original_times: bool = False
 ) -> DataFrame:
@@ -135,12 +146,9 @@ def archive_replay_job(
     nothing; they are written, with their reasons, next to the messages.
     """
     run = RunFolders(spark, "replay")
-    scan = scan_archive(read_archive_lines(spark, folder))
-    scan.rejected.write.mode("overwrite").parquet(run.sub("rejected"))
-    records = scan.records
-    if not original_times:
-        records = restamp_states(records, at if at is not None else F.current_timestamp())
-    publish_messages(encode_messages(records, carry=("file_name", "line_no")), run.output, ("file_name", "line_no"))
+    if not original_times and at is None:
+        at = F.current_timestamp()
+    publish_archives(read_archive_lines(spark, folder), run.output, run.sub("rejected"), None if original_times else at)
     return read_published(spark, run.output, ("file_name", "line_no"))
 
 

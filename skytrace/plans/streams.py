@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config
+from ..operators.snapshots import encode_messages
 from ..operators.traffic import hourly_and_daily_from_partials
 from ..schemas import (
     ALERT_EPISODE_SCHEMA,
     ALERT_SCHEMA,
     ENRICHED_SUMMARY_SCHEMA,
+    FLEET_SUMMARY_SCHEMA,
     LATEST_STATE_SCHEMA,
     PARSED_SCHEMA,
     POSITION_SCHEMA,
@@ -22,8 +24,10 @@ from ..schemas import (
     SUMMARY_PARTIALS_SCHEMA,
     SUMMARY_SCHEMA,
 )
+from ..sources.archives import read_archive_lines
 from ..sources.dimension import read_country_dimension
-from ..sources.messages import stream_message_log
+from ..sources.messages import stream_message_folder, stream_message_log
+from ..sources.registry import read_registry
 from ..sources.results import read_result_table
 from ..streaming import jobs
 from ..streaming.sinks import latest_version
@@ -31,6 +35,7 @@ from ..streaming.modes import start_mode
 from . import dashboard
 from .catalog import register_tables
 from .common import RunFolders
+from .ingest import normalize_states, publish_archives, publish_messages
 
 
 def console_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +108,50 @@ def enriched_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_result_table(spark, run.output, ENRICHED_SUMMARY_SCHEMA)
 
 
+def fleet_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the fleet summary over the log; return the rows it wrote."""
+    run = RunFolders(spark, "fleets")
+    jobs.run_to_end(
+        jobs.start_fleet_summary_job(
+            stream_message_log(spark, folder), run.output, run.checkpoint, lambda: read_registry(spark, folder), available_now=True
+        )
+    )
+    return read_result_table(spark, run.output, FLEET_SUMMARY_SCHEMA)
+
+
+def archive_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild traffic history: publish archived records with their own times and summarise them with the stream job.
+
+    Rejected files are written, with their reasons, next to the messages.
+    """
+    run = RunFolders(spark, "backfill")
+    publish_archives(read_archive_lines(spark, folder), run.sub("topic"), run.sub("rejected"))
+    jobs.run_to_end(
+        jobs.start_enriched_summary_job(
+            stream_message_folder(spark, run.sub("topic")),
+            run.output,
+            run.checkpoint,
+            lambda: read_country_dimension(spark, folder),
+            available_now=True,
+        )
+    )
+    return read_result_table(spark, run.output, ENRICHED_SUMMARY_SCHEMA)
+
+
+def live_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every polled state as a message log and keep each aircraft's current state from it."""
+    run = RunFolders(spark, "live")
+    order = ("poll_id", "state_index")
+    publish_messages(encode_messages(normalize_states(spark, folder), carry=order), run.sub("topic"), order)
+    jobs.run_to_end(
+        jobs.start_latest_state_job(
+            stream_message_folder(spark, run.sub("topic")), run.output, run.checkpoint, available_now=True
+        )
+    )
+    table = read_result_table(spark, run.output, LATEST_STATE_SCHEMA, partitions=("version",))
+    return latest_version(table).drop("msg_offset")
+
+
 def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the summary, position and alert jobs, register their tables, and return all headline figures in one row.
 

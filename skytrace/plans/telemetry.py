@@ -17,18 +17,26 @@ from ..operators.parsing import (
     quarantined_messages as quarantine,
     summarizable_states as summarizable,
 )
-from ..operators.flights import flight_instants
+from ..functions.geo import EARTH_RADIUS_KM
+from ..operators.fleets import fleet_alerts
+from ..operators.flights import flight_instants, ground_changes
 from ..operators.flights import flight_segments as segments
 from ..operators.flights import positioned_airborne
 from ..operators.quality import duplicate_messages as duplicates
 from ..operators.quality import late_observations as late
+from ..operators.quality import unmatched_countries as unmatched
 from ..operators.traffic import approx_distinct_aircraft as approx_distinct
 from ..operators.traffic import distinct_aircraft_per_window as distinct_per_window
 from ..operators.traffic import grid_density, hourly_and_daily_rollup
 from ..operators.traffic import minute_windows as windows
+from ..sources.dimension import read_country_dimension
 from ..sources.messages import read_message_log
+from ..sources.registry import read_registry
 from .common import log_alerts, materialize, parsed_log
 
+# The sphere on which flown distances in metres are measured.
+SPHERE_RADIUS_M = 6_371_000
+
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message as a typed state row, unparseable ones included (as nulls)."""
@@ -131,3 +139,41 @@ def country_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def airspace_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Observations and distinct aircraft per one-degree cell and minute."""
     return grid_density(positioned_airborne(parsed_log(spark, folder)))
+
+
+def flight_segments_by_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights split at gaps in last-contact time, so that a stale contact repeated by later polls prolongs none."""
+    contacts = (
+        parsed_log(spark, folder, carry=("msg_offset",))
+        .where("icao24 != '' and on_ground = false and last_contact_time is not null")
+        .where("latitude between -90 and 90 and longitude between -180 and 180")
+        .withColumn("api_event_time", F.col("last_contact_time"))
+    )
+    flights = segments(materialize(flight_instants(contacts)))
+    return flights.select(
+        "icao24",
+        "flight_start",
+        "flight_end",
+        F.col("duration_s").alias("duration_seconds"),
+        "observations",
+        (F.col("distance_km") * (SPHERE_RADIUS_M / EARTH_RADIUS_KM)).alias("distance_m"),
+        F.col("top_baro_altitude_m").alias("max_baro_altitude_m"),
+    )
+
+
+def takeoffs_and_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every moment at which an aircraft's reported ground status changes."""
+    observations = parsed_log(spark, folder, carry=("msg_offset",)).where(
+        "icao24 != '' and api_event_time is not null and on_ground is not null"
+    )
+    return ground_changes(observations)
+
+
+def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries whose traffic the enrichment leaves Unknown."""
+    return unmatched(summarizable(parsed_log(spark, folder)), read_country_dimension(spark, folder))
+
+
+def fleet_alert_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts by operator and aircraft type over all history."""
+    return fleet_alerts(airborne(parsed_log(spark, folder)), read_registry(spark, folder))

@@ -154,6 +154,21 @@ ENRICHED_SUMMARY_SCHEMA = _struct(
 )
 ENRICHED_SUMMARY_COLUMNS = ENRICHED_SUMMARY_SCHEMA.fieldNames()
 
+FLEET_SUMMARY_SCHEMA = _struct(
+    [
+        ("window_start", T.TimestampType()),
+        ("window_end", T.TimestampType()),
+        ("operator", T.StringType()),
+        ("aircraft_type", T.StringType()),
+        ("observations", T.LongType()),
+        ("aircraft", T.LongType()),
+        ("avg_baro_altitude_m", T.DoubleType()),
+        ("avg_velocity_mps", T.DoubleType()),
+        ("max_velocity_mps", T.DoubleType()),
+        ("processed_at", T.TimestampType()),
+    ]
+)
+
 # Low-altitude and high-speed alerts.
 ALERT_SCHEMA = _struct(
     [

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import config
 from ..operators.alerts import EPISODE_GAP_SECONDS, episode_measures, raise_alerts
+from ..operators.fleets import fleet_summary
 from ..operators.parsing import identified_states, parse_messages, parsed_columns, quarantined_messages, summarizable_states
 from ..operators.positions import flatten_latest, newest_state, position_candidates, position_log
 from ..operators.traffic import country_summary, enrich_summary, summary_partials
@@ -131,6 +132,25 @@ def start_enriched_summary_job(
     return with_trigger(writer, available_now).start()
 
 
+def start_fleet_summary_job(
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    load_registry: Callable[[], DataFrame],
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Write each micro-batch's traffic by operator and aircraft type; the registry is read anew for each."""
+
+    def transform(batch: DataFrame) -> DataFrame:
+        return fleet_summary(summarizable_states(parse_messages(batch)), load_registry())
+
+    require_own_output(messages.sparkSession, output, checkpoint)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        aggregate_and_write(transform, output)
+    )
+    return with_trigger(writer, available_now).start()
+
+
 def start_watermarked_summary_job(
     messages: DataFrame,
     output: str,
