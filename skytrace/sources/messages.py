@@ -14,14 +14,17 @@ from ..schemas import MESSAGE_LOG_SCHEMA
 from .tables import read_table, stream_path
 
 MESSAGE_TABLE = "state_messages"
+LOG_PARTITIONS = "spark.skytrace.logPartitions"
 
 
 def read_message_log(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """The whole landed log as a batch DataFrame, read as it lies.
 
-    ``partitions`` deals the rows out anew, which can help when a few large row
-    groups hold the whole log and many cores are free to parse it.
+    ``partitions``, or else the session's setting ``spark.skytrace.logPartitions``,
+    deals the rows out anew. That can help when a few large row groups hold the
+    whole log and many cores are free to parse it; a large log needs neither.
     """
+    partitions = partitions or int(spark.conf.get(LOG_PARTITIONS, "0"))
     log = read_table(spark, folder, MESSAGE_TABLE, MESSAGE_LOG_SCHEMA)
     return log.repartition(partitions) if partitions else log
 

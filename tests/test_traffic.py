@@ -69,8 +69,9 @@ def test_enrichment_exact_match_nulls_and_duplicates(spark):
     ]
 
 
-def test_small_dimension_is_broadcast(spark):
-    dim = spark.createDataFrame([("Alpha", "North", "Cont1")], COUNTRY_SCHEMA)
+def test_small_dimension_is_broadcast(spark, scratch_dir):
+    spark.createDataFrame([("Alpha", "North", "Cont1")], COUNTRY_SCHEMA).write.parquet(f"{scratch_dir}/countries")
+    dim = spark.read.parquet(f"{scratch_dir}/countries")
     plan = enrich_summary(summary_of(spark, [record()]), dim)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
