@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import run_time
-from ..schemas import LATEST_STATE_COLUMNS, POSITION_COLUMNS
+from ..schemas import LATEST_STATE_COLUMNS, POSITION_COLUMNS, POSITION_HISTORY_COLUMNS
+from .parsing import parse_messages
 
 
 def position_log(parsed: DataFrame, now: Column | None = None) -> DataFrame:
@@ -37,6 +38,24 @@ def position_candidates(parsed_with_offset: DataFrame) -> DataFrame:
     )
 
 
+def position_history(messages: DataFrame) -> DataFrame:
+    """Positions by UTC event date, without retried copies, each with a digest of its message.
+
+    Of messages with equal key and value only the one with the smallest offset
+    counts. Equal ones of another part of the log have the same date and digest.
+    """
+    digest = F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256)), 256)
+    positions = position_candidates(parse_messages(messages.withColumn("digest", digest), carry=("msg_offset", "digest")))
+    event_date = F.date_from_unix_date(F.floor(F.unix_seconds("api_event_time") / 86400).cast("int"))
+    row = F.struct("msg_offset", *[c for c in POSITION_HISTORY_COLUMNS if c not in ("event_date", "msg_offset")])
+    return (
+        positions.groupBy("digest")
+        .agg(F.min(row).alias("first"))
+        .select("digest", "first.*")
+        .select(event_date.alias("event_date"), *POSITION_HISTORY_COLUMNS[1:], F.unhex("digest").alias("digest"))
+    )
+
+
 _VALUE_COLUMNS = [c for c in LATEST_STATE_COLUMNS if c not in ("icao24", "api_event_time", "last_contact_time", "msg_offset")]
 
 

@@ -15,6 +15,7 @@ from .. import config
 from ..functions import epoch_to_instant, parse_record
 from ..operators.archives import scan_archive
 from ..operators.parsing import is_airborne
+from ..operators.separation import nearest_aircraft as nearest
 from ..operators.snapshots import (
     cap_snapshot as cap,
     encode_messages,
@@ -26,6 +27,7 @@ from ..operators.snapshots import (
 from ..operators.traffic import country_summary
 from ..schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from ..sources.archives import read_archive_lines
+from ..sources.poll_archive import read_archived_records, write_poll_archive
 from ..sources.dimension import read_country_dimension
 from ..sources.snapshots import read_poll_snapshots
 from .common import RunFolders
@@ -115,6 +117,23 @@ def sample_export_job(spark: SparkSession, folder: str, n: int = config.SAMPLE_C
     return spark.read.schema(RECORD_SCHEMA).json(run.output)
 
 
+def poll_archive_job(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """Archive every poll at ``place``, raw and as normalised records; return the records read back from there.
+
+    Without a place, the archive lies in the folder of this run.
+    """
+    place = place or RunFolders(spark, "poll-archive").output
+    polls = read_poll_snapshots(spark, folder)
+    records = normalize(explode(polls)).withColumn("line_no", F.col("state_index") + 1)
+    write_poll_archive(polls, records, place)
+    return read_archived_records(spark, place)
+
+
+def nearest_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    """For every airborne aircraft of every poll, the nearest other one."""
+    return nearest(normalize_states(spark, folder))
+
+
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the archive files whose every line parses and that hold a record."""
     return scan_archive(read_archive_lines(spark, folder)).records

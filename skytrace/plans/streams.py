@@ -15,10 +15,12 @@ from ..operators.traffic import hourly_and_daily_from_partials
 from ..schemas import (
     ALERT_EPISODE_SCHEMA,
     ALERT_SCHEMA,
+    EMERGENCY_SCHEMA,
     ENRICHED_SUMMARY_SCHEMA,
     FLEET_SUMMARY_SCHEMA,
     LATEST_STATE_SCHEMA,
     PARSED_SCHEMA,
+    POSITION_HISTORY_SCHEMA,
     POSITION_SCHEMA,
     QUARANTINE_SCHEMA,
     SUMMARY_PARTIALS_SCHEMA,
@@ -211,6 +213,26 @@ def latest_state_per_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     return latest_version(read_result_table(spark, run.output, LATEST_STATE_SCHEMA, partitions=("version",)))
 
 
+def position_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the whole log into a history table by event date; return the table."""
+    run = RunFolders(spark, "history")
+    jobs.run_to_end(
+        jobs.start_position_history_job(stream_message_log(spark, folder), run.output, run.checkpoint, available_now=True)
+    )
+    return read_result_table(spark, run.output, POSITION_HISTORY_SCHEMA)
+
+
+def emergency_codes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the emergency stream over the log; return its table of aircraft and codes."""
+    run = RunFolders(spark, "emergencies")
+    jobs.run_to_end(
+        jobs.start_emergency_codes_job(
+            stream_message_log(spark, folder), run.output, run.sub("sightings"), run.checkpoint, available_now=True
+        )
+    )
+    return latest_version(read_result_table(spark, run.output, EMERGENCY_SCHEMA, partitions=("version",)))
+
+
 def quarantined_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validating console job; return the side table of quarantined messages."""
     run = RunFolders(spark, "quarantine")

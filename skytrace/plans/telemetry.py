@@ -18,6 +18,7 @@ from ..operators.parsing import (
     summarizable_states as summarizable,
 )
 from ..functions.geo import EARTH_RADIUS_KM
+from ..operators.feed import delay_counts, feed_health, first_messages
 from ..operators.fleets import fleet_alerts
 from ..operators.flights import flight_instants, ground_changes
 from ..operators.flights import flight_segments as segments
@@ -169,6 +170,12 @@ def takeoffs_and_landings(spark: SparkSession, folder: str) -> DataFrame:
     return ground_changes(observations)
 
 
+def feed_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, unusable messages, copies and delivery delay of the feed by the hour."""
+    log = read_message_log(spark, folder)
+    return feed_health(materialize(delay_counts(log)), first_messages(log))
+
+
 def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Countries whose traffic the enrichment leaves Unknown."""
     return unmatched(summarizable(parsed_log(spark, folder)), read_country_dimension(spark, folder))

@@ -212,6 +212,31 @@ POSITION_SCHEMA = _struct(
 )
 POSITION_COLUMNS = POSITION_SCHEMA.fieldNames()
 
+# The position log by event date, without retried copies.
+POSITION_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("event_date", T.DateType()),
+        T.StructField("msg_offset", LONG),
+        *[f for f in POSITION_SCHEMA.fields if f.name != "processed_at"],
+    ]
+)
+POSITION_HISTORY_COLUMNS = POSITION_HISTORY_SCHEMA.fieldNames()
+
+# Aircraft that transmit an emergency code.
+EMERGENCY_SCHEMA = _struct(
+    [
+        ("icao24", STRING),
+        ("squawk", STRING),
+        ("first_seen", TIMESTAMP),
+        ("last_seen", TIMESTAMP),
+        ("observations", LONG),
+        ("callsign", STRING),
+        ("latitude", DOUBLE),
+        ("longitude", DOUBLE),
+        ("baro_altitude", DOUBLE),
+    ]
+)
+
 # The current-state table: newest positioned observation per aircraft.
 LATEST_STATE_SCHEMA = _struct(
     [

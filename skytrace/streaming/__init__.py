@@ -6,8 +6,10 @@ from .jobs import (
     start_alerts_job,
     start_console_job,
     start_country_summary_job,
+    start_emergency_codes_job,
     start_enriched_summary_job,
     start_latest_state_job,
+    start_position_history_job,
     start_position_log_job,
     start_quarantine_job,
     start_summary_partials_job,
@@ -20,8 +22,10 @@ __all__ = [
     "start_alerts_job",
     "start_console_job",
     "start_country_summary_job",
+    "start_emergency_codes_job",
     "start_enriched_summary_job",
     "start_latest_state_job",
+    "start_position_history_job",
     "start_position_log_job",
     "start_quarantine_job",
     "start_summary_partials_job",

@@ -13,14 +13,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import config
 from ..operators.alerts import EPISODE_GAP_SECONDS, episode_measures, raise_alerts
+from ..operators.emergencies import emergency_sightings, emergency_table
 from ..operators.fleets import fleet_summary
 from ..operators.parsing import identified_states, parse_messages, parsed_columns, quarantined_messages, summarizable_states
-from ..operators.positions import flatten_latest, newest_state, position_candidates, position_log
+from ..operators.positions import flatten_latest, newest_state, position_candidates, position_history, position_log
 from ..operators.traffic import country_summary, enrich_summary, summary_partials
+from ..schemas import POSITION_HISTORY_SCHEMA, with_field
+from ..sources.results import read_result_table
 from .sinks import aggregate_and_write, print_sample, require_own_output, with_trigger, write_batch_partition, write_version
 
 
@@ -243,6 +247,60 @@ def start_latest_state_job(
     return with_trigger(writer, available_now).start()
 
 
+def start_position_history_job(
+    messages: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Keep a history of all positions by event date, in which no retried copy counts.
+
+    Each batch adds files to the dates of its own rows and touches no others. A
+    copy of a message of an earlier batch is found by its digest among the rows
+    of the dates that the new batch spans.
+    """
+    spark = messages.sparkSession
+    require_own_output(spark, table_path, checkpoint)
+    schema = with_field(POSITION_HISTORY_SCHEMA, "digest", T.BinaryType())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = position_history(batch).persist()
+        try:
+            first, last = new.agg(F.min("event_date"), F.max("event_date")).first()
+            if first is None:
+                return
+            held = read_result_table(spark, table_path, schema, partitions=("batch_id",)).where(
+                F.col("event_date").between(first, last) & (F.col("batch_id") < batch_id)
+            )
+            added = new.join(held.select("digest"), "digest", "left_anti").select(*schema.fieldNames())
+            write_batch_partition(added.hint("rebalance", "event_date"), table_path, batch_id, divided_by=("event_date",))
+        finally:
+            new.unpersist()
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return with_trigger(writer, available_now).start()
+
+
+def start_emergency_codes_job(
+    messages: DataFrame, table_path: str, sightings_path: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Keep a table of aircraft that transmit an emergency code, brought up to date with every batch.
+
+    The sightings of each batch are kept under its batch id, and the table is
+    made from all of them as a new ``version=N``. So neither late messages nor
+    the cut into batches change it. Emergencies are rare, which keeps both small.
+    """
+    spark = messages.sparkSession
+    require_own_output(spark, table_path, checkpoint)
+    require_own_output(spark, sightings_path, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sightings = write_batch_partition(
+            emergency_sightings(parse_messages(batch, carry=("msg_offset",))), sightings_path, batch_id
+        )
+        write_version(emergency_table(read_result_table(spark, sightings_path, sightings.schema)), table_path, batch_id)
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return with_trigger(writer, available_now).start()
+
+
 def start_quarantine_job(
     messages: DataFrame, quarantine_path: str, accepted_path: str, checkpoint: str, available_now: bool = False, num_rows: int = 20
 ) -> StreamingQuery:

@@ -34,15 +34,15 @@ def with_trigger(writer: DataStreamWriter, available_now: bool, processing_time:
     return writer
 
 
-def write_batch_partition(df: DataFrame, output_path: str, batch_id: int) -> DataFrame:
+def write_batch_partition(df: DataFrame, output_path: str, batch_id: int, divided_by: tuple[str, ...] = ()) -> DataFrame:
     """Write one micro-batch's rows under ``batch_id=N``, replacing an earlier attempt.
 
     A retried batch rewrites the same folder, so the table never holds a
-    batch twice. Readers recover ``batch_id`` as a partition column. Returns the
-    rows as written.
+    batch twice. Readers recover ``batch_id`` as a partition column, and below it
+    the columns in ``divided_by``. Returns the rows as written.
     """
     path = f"{output_path.rstrip('/')}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*divided_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
