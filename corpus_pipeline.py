@@ -37,7 +37,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
+    """The token ids of every document, in pieces with their places in the training sequences."""
     return packing.pack(docs, os.environ["TOKENIZER_DIR"])
 
 

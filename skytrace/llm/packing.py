@@ -12,22 +12,26 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import documents_of, saved
+from ..session import run_folder
+from .common import documents_of
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 #: Groups in which the pieces of one length are ranked.
 RANK_GROUPS = 4096
+#: Token ids that a task gathers before it hands them on.
+TOKENS_AT_ONCE = 2_000_000
 #: How the vocabulary's byte-pair encoding splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -68,22 +72,37 @@ def piece_bounds(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` of every piece of every document.
+    """``doc_id, piece, start, length, ids`` of every piece of every document.
 
-    A document is its token ids followed by ``end_id``; a null or empty text is
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers. A
+    document is its token ids followed by ``end_id``; a null or empty text is
     ``end_id`` alone. Only documents longer than ``capacity`` are cut.
     """
-
-    @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return pd.Series([pieces_of(text) for text in texts])
-
-    def pieces_of(text: str | None) -> list[tuple[int, int, int, int]]:
-        ids = np.append(token_ids(text, tokenizer_dir), np.array([end_id], "<u4"))
-        bounds = enumerate(piece_bounds(len(ids), capacity))
-        return [(piece, start, length, zlib.crc32(ids[start : start + length])) for piece, (start, length) in bounds]
-
-    return documents_of(docs).select("doc_id", F.explode(cut("text")).alias("p")).select("doc_id", "p.*")
+    docs = documents_of(docs)
+    end = np.array([end_id], "<u4")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, tokens = [], 0
+            for row, text in enumerate(batch.column("text")):
+                ids = np.append(token_ids(text.as_py(), tokenizer_dir), end)
+                bounds = enumerate(piece_bounds(len(ids), capacity))
+                rows += [(row, piece, start, length, ids[start : start + length].tobytes()) for piece, (start, length) in bounds]
+                tokens += len(ids)
+                if tokens >= TOKENS_AT_ONCE:
+                    yield table(batch, rows)
+                    rows, tokens = [], 0
+            if rows:
+                yield table(batch, rows)
+
+    def table(batch: pa.RecordBatch, rows: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
+        row, *columns = zip(*rows)
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        arrays = [batch.column("doc_id").take(pa.array(row)), *map(pa.array, columns, types)]
+        return pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(cut, f"doc_id {key}, piece int, start long, length long, ids binary")
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
@@ -155,21 +174,29 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, end_id:
     """Every piece of :func:`pieces` with its ``sequence_id`` and its ``offset`` there.
 
     Pieces lie side by side from offset 0 and no sequence holds more than
-    ``capacity`` tokens. Equal documents and repeated rows are packed as often as
-    they come. An empty table gives no sequence.
+    ``capacity`` tokens: the ``ids`` of a sequence's pieces, joined in the order
+    of their offsets, are the training sequence. Equal documents and repeated
+    rows are packed as often as they come. An empty table gives no sequence.
+
+    The pieces are kept as compressed columns in the run's folder, because the
+    plan needs only their lengths.
     """
-    cut = saved(pieces(docs, tokenizer_dir, capacity, end_id))
-    cut = cut.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_GROUPS)))
+    spark, at = docs.sparkSession, run_folder(docs.sparkSession, "packing")
+    content = F.crc32("ids")
+    salt = F.pmod(F.xxhash64("doc_id", "piece", content), F.lit(RANK_GROUPS))
+    cut = pieces(docs, tokenizer_dir, capacity, end_id).withColumns({"content": content, "salt": salt})
+    cut.write.option("compression", "zstd").parquet(at)
+    cut = spark.read.schema(cut.schema).parquet(at)
     groups = cut.groupBy("length", "salt").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("salt")) - F.col("n")
     groups = groups.select("length", "salt", before.alias("before"))
-    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "ids_crc32")) - 1
+    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "content")) - 1
     ranked = cut.withColumn("in_group", in_group).join(groups, ["length", "salt"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("in_group"))
 
     counts = {row["length"]: row["n"] for row in cut.groupBy("length").agg(F.count("*").alias("n")).collect()}
     place = _placing(plan_sequences(counts, capacity))
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    columns = ["doc_id", "piece", "start", "length", "ids"]
     return ranked.select(*columns, place("length", "rank").alias("place")).select(*columns, "place.*")
 
 

@@ -68,7 +68,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
     The tokenizer files are read from ``tokenizer_dir``, by default the folder
     that the environment variable TOKENIZER_DIR names.
     """
-    return packing.pack(read_table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    packed = packing.pack(read_table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skytrace.llm.packing import pack, piece_bounds, plan_sequences, token_ids
@@ -54,12 +55,14 @@ def test_token_ids_equal_the_general_tokenizer():
 def test_pieces_put_together_give_the_documents(spark):
     texts = {1: None, 2: "", 3: "word " * 3000, 4: "short text", 5: "short text", 6: "x y z " * 200}
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, length int")
-    rows = pack(docs, FOLDER, capacity=128).collect()
+    rows = pack(docs, FOLDER, capacity=128).withColumn("ids_crc32", F.crc32("ids")).collect()
     for doc, text in texts.items():
         ids = np.append(token_ids(text, FOLDER), 2).astype("<u4")
         own = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.piece)
         assert [(r.start, r.length) for r in own] == piece_bounds(len(ids), 128)
         assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start : r.start + r.length]) for r in own]
+        assert b"".join(r.ids for r in own) == ids.tobytes()
+        assert [len(r.ids) for r in own] == [4 * r.length for r in own]
     ends = defaultdict(int)
     for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert row.offset == ends[row.sequence_id]

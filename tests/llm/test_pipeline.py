@@ -15,4 +15,6 @@ def test_every_stage_but_the_last_returns_documents(spark):
         assert 0 < docs.count() <= n
         n = docs.count()
     assert docs.filter("text like '%@%.example.com%'").count() == 0
-    assert run(spark, folder).select("doc_id").distinct().count() == n
+    packed = run(spark, folder)
+    assert packed.select("doc_id").distinct().count() == n
+    assert packed.filter("ids is null or octet_length(ids) != 4 * length").count() == 0
