@@ -43,16 +43,16 @@ def _encoders(folder: str) -> tuple:
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    special = {token.content: number for number, token in plain.get_added_tokens_decoder().items()}
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return fast, plain
 
 
 def token_ids(text: str | None, tokenizer_dir: str) -> np.ndarray:
     """Token ids of a whole text as little-endian unsigned 32-bit integers; none for null.
 
-    Strings that spell a special token are ordinary text. The rank-table encoder
+    Strings that spell a special token get its id. The rank-table encoder
     is several times faster than the general one and gives the same ids; it
     refuses some texts with millions of blanks in a row, which the general one
     then encodes.
@@ -60,7 +60,7 @@ def token_ids(text: str | None, tokenizer_dir: str) -> np.ndarray:
     fast, plain = _encoders(tokenizer_dir)
     text = (text or "").encode("utf-8", "replace").decode()
     try:
-        return fast.encode_to_numpy(text).astype("<u4")
+        return fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
     except ValueError:
         return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4")
 

@@ -46,9 +46,9 @@ def test_plan_is_whole_and_as_good_as_best_fit():
 
 def test_token_ids_equal_the_general_tokenizer():
     general = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    general.encode_special_tokens = True
     for text in ["", "Plain words, and more.", "é ß 漢字 \U0001f600 \x00 <|endoftext|> it's\t\n x　y", "\n" * 5000, " " * 1_500_000 + "x"]:
         assert token_ids(text, FOLDER).tolist() == general.encode(text, add_special_tokens=False).ids
+    assert token_ids("a <|endoftext|> b", FOLDER).tolist() == [64, 220, 50256, 275]
     assert len(token_ids(None, FOLDER)) == 0
 
 
