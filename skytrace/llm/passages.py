@@ -24,7 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import documents_of, saved
@@ -299,21 +299,31 @@ def repeated_windows(texts: list[bytes], owners: list[Places]) -> list[tuple[int
     return spans
 
 
-def _outcome(data: bytes | None, firsts: np.ndarray | None, ends: np.ndarray | None) -> tuple[int, int, int, str]:
-    data = bytes(data or b"")
-    if firsts is None or not len(firsts):
-        return len(data), 0, 0, hashlib.sha256(data).hexdigest()
-    change = np.zeros(len(data) + 1, np.int64)
-    np.add.at(change, np.minimum(firsts, len(data)), 1)
-    np.add.at(change, np.minimum(ends, len(data)), -1)
-    gone = np.cumsum(change[:-1]) > 0
-    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-    spans = int(gone[0]) + int((np.diff(gone.astype(np.int8)) == 1).sum()) if len(gone) else 0
-    return len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()
+def _merged(firsts: Iterable[int], ends: Iterable[int]) -> list[tuple[int, int]]:
+    """The stretches that the given ones cover together, in order; those that touch are one."""
+    spans: list[tuple[int, int]] = []
+    for first, end in sorted(zip(firsts, ends)):
+        if spans and first <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
+        else:
+            spans.append((first, end))
+    return spans
+
+
+def _kept(data: Column, removed: Column) -> Column:
+    """The bytes of ``data`` outside the ``removed`` spans, which are in order and apart."""
+    begins = F.concat(F.array(F.lit(0)), removed["end"])
+    ends = F.concat(removed["first"], F.array(F.octet_length(data)))
+    parts = F.zip_with(begins, ends, lambda begin, end: F.substring(data, begin + 1, end - begin).cast("string"))
+    return F.when(F.size(removed) == 0, data).otherwise(F.array_join(parts, "").cast("binary"))
 
 
 def repeated_passages(docs: DataFrame, common_from: int = COMMON) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every row of ``docs``.
+    """``doc_id, removed, kept`` of every row of ``docs``.
+
+    ``removed`` lists the byte spans ``first, end`` that go, in order, and ``kept``
+    holds the bytes that stay. A span may begin or end inside a character;
+    ``make_valid_utf8`` turns ``kept`` into a clean string.
 
     ``doc_id`` is an integer that names one text. Texts are taken as UTF-8 and a
     null text as empty. Matches never cross documents, and all strings are judged
@@ -335,9 +345,14 @@ def repeated_passages(docs: DataFrame, common_from: int = COMMON) -> DataFrame:
     spans = spans.union(copies.select("doc_id", F.lit(0), "end"))
     by_document = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def outcome(data: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_outcome(*row) for row in zip(data, firsts, ends)], columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    joined = placed.join(by_document, "id", "left")
-    return joined.select("doc_id", outcome("data", "firsts", "ends").alias("o")).select("doc_id", "o.*")
+    @F.pandas_udf("array<struct<first: int, end: int>>")
+    def merged(firsts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([_merged(*row) for row in zip(firsts, ends)], dtype=object)
+
+    joined = placed.join(by_document.select("id", merged("firsts", "ends").alias("removed")), "id", "left")
+    data = F.coalesce("data", F.lit(b""))
+    inside = F.filter("removed", lambda s: s["first"] < F.octet_length(data))
+    inside = F.transform(inside, lambda s: F.struct(s["first"].alias("first"), F.least(s["end"], F.octet_length(data)).alias("end")))
+    none = F.array().cast("array<struct<first: int, end: int>>")
+    judged = joined.select("doc_id", data.alias("data"), F.coalesce(inside, none).alias("removed"))
+    return judged.select("doc_id", "removed", _kept(F.col("data"), F.col("removed")).alias("kept"))

@@ -59,7 +59,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document when passages that earlier documents have are removed."""
-    return passages.repeated_passages(read_table(spark, folder, "documents"))
+    return passage_counts(passages.repeated_passages(read_table(spark, folder, "documents")))
+
+
+def passage_counts(found: DataFrame) -> DataFrame:
+    """Bytes, removed bytes and spans, and the SHA-256 of what stays, from the result of ``repeated_passages``."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

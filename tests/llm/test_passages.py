@@ -6,6 +6,7 @@ import random
 import pytest
 
 from skytrace.llm import passages
+from skytrace.llm.queries import passage_counts
 from skytrace.llm.suffixes import suffix_array
 
 
@@ -29,7 +30,7 @@ def plain_removal(rows):
 
 def removed(spark, rows, **options):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    return sorted(map(tuple, passages.repeated_passages(docs, **options).collect()))
+    return sorted(map(tuple, passage_counts(passages.repeated_passages(docs, **options)).collect()))
 
 
 def test_suffix_array_matches_sorting():
@@ -60,5 +61,14 @@ def test_rows_without_id_stay_whole(spark):
     text = "some words " * 10
     assert [r[2] for r in removed(spark, [(1, text), (2, text)])] == [0, len(text)]
     rows = passages.repeated_passages(spark.createDataFrame([(None, text), (None, text)], "doc_id long, text string")).collect()
-    assert [r.n_removed for r in rows] == [0, 0]
+    assert [(r.removed, bytes(r.kept)) for r in rows] == [([], text.encode())] * 2
     assert removed(spark, []) == []
+
+
+def test_kept_text_and_removed_spans_are_returned(spark):
+    passage = "é passage that both of the documents have, word for word, "
+    docs = spark.createDataFrame([(1, passage), (2, f"Before. {passage}After.")], "doc_id long, text string")
+    first, second = sorted(passages.repeated_passages(docs).collect())
+    assert (first.removed, bytes(first.kept)) == ([], passage.encode())
+    assert [tuple(s) for s in second.removed] == [(8, 8 + len(passage.encode()))]
+    assert bytes(second.kept) == b"Before. After."
