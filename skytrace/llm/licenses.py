@@ -20,6 +20,11 @@ from .common import documents_of, saved
 
 #: Usual wordings of licence notices by family.
 TEMPLATES = {
+    "agpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "Released under the AGPL-3.0 license.",
+    ),
+    "all-rights-reserved": ("All rights reserved.",),
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -42,11 +47,24 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
+    "cc0": (
+        "Licensed under CC0 1.0.",
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GPL-3.0 license.",
     ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ),
+    "lgpl": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Released under the LGPL-3.0 license.",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
@@ -56,7 +74,37 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Released under the Mozilla Public License 2.0.",
     ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+    ),
+}
+#: How the licence identifiers of each family begin in an SPDX tag.
+IDENTIFIERS = {
+    "agpl": "agpl-",
+    "apache-2.0": r"apache-2\.0",
+    "bsd": "0?bsd",
+    "cc-by": "cc-by-[0-9]",
+    "cc-by-nc": "cc-by-nc",
+    "cc-by-sa": "cc-by-sa",
+    "cc0": "cc0-",
+    "gpl": "gpl-",
+    "isc": r"isc\b",
+    "lgpl": "lgpl-",
+    "mit": r"mit\b",
+    "mpl": "mpl-",
+    "unlicense": r"unlicense\b",
 }
+TAG = "spdx-license-identifier:"
+#: Wordings of a notice whatever the licence is, in lower case, and words of which each has one.
+LIKE_NOTICE = (
+    r"\b(?:licen[sc]ed|released|distributed|available|published|provided) under (?!the licen[sc]e\b)(?:\S+ ){0,8}?\S*licen[sc]e\b"
+    r"|\blicen[sc]ed under (?!the licen[sc]e\b)|\bunder the terms of (?:\S+ ){1,8}?licen[sc]e\b|\bsubject to the terms of (?:\S+ ){1,8}?licen[sc]e\b"
+    r"|\bpermission (?:is|to) (?:\S+ ){0,20}?granted\b|\bredistribution (?:\S+ ){0,15}?permitted\b|\ball rights reserved\b"
+)
+NOTICE_WORDS = ("licen", "permission", "redistribution", "rights reserved")
+#: The family of notices that are like none of the templates.
+UNKNOWN = "unknown"
 NONE = "none"
 FAMILIES = (NONE, *TEMPLATES)
 WORD = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
@@ -65,6 +113,10 @@ SAMPLE_DOCUMENTS = 1_000
 SAMPLE_PARAGRAPHS = 4_000
 #: Share of a template's n-grams that a notice must have.
 SIMILARITY = 0.6
+#: Lines before and after a line that are read with it, as notices are often wrapped.
+REACHES = (0,)
+#: Characters of a wrapped line, at most.
+WRAPPED = 200
 #: Ordinary paragraphs of the sample that may pass for a notice before templates are compared.
 FALSE_POSITIVES = 0.001
 
@@ -106,7 +158,7 @@ def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, paragraphs: int =
     """Learn to tell the templates, alone and inside ordinary paragraphs, from ordinary paragraphs.
 
     The ordinary paragraphs are a sample of ``docs`` by hash; those that are
-    close to a template are left out. One half trains; the other half sets the
+    close to a template or worded like a notice are left out. One half trains; the other half sets the
     probability that a notice must reach.
     """
     docs = documents_of(docs)
@@ -115,6 +167,7 @@ def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, paragraphs: int =
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     lines = docs.join(ids, "doc_id", "left_semi").select(F.explode(F.split("text", "\n")).alias("text")).filter("trim(text) != ''").distinct()
     lines = lines.filter(F.size(F.filter(_similarities(ngrams(F.col("text")), grams), lambda s: s["similarity"] >= SIMILARITY)) == 0)
+    lines = lines.filter(~F.lower("text").rlike(LIKE_NOTICE))
     ordinary = saved(lines.orderBy(F.xxhash64("text"), "text").limit(paragraphs).select("text", (F.xxhash64("text") % 2 == 0).alias("trains")))
 
     around = ordinary.filter("trains").orderBy(F.xxhash64("text", F.lit(1))).limit(40).select(F.col("text").alias("other"))
@@ -171,15 +224,53 @@ def evidence(templates: TemplateGrams) -> list[str]:
     return sorted(words)
 
 
+def own_grams(templates: TemplateGrams) -> list[list[str]]:
+    """For each of ``FAMILIES``, the n-grams that only its templates have."""
+    of_family = [{g for number, grams in templates if number == family for g in grams} for family in range(len(FAMILIES))]
+    return [sorted(own.difference(*(o for o in of_family if o is not own))) for own in of_family]
+
+
+NOTICE = "struct<paragraph: int, family: string, probability: double, similarity: double, reach: int>"
+
+
+def _notice(line: Column, family: Column, probability: Column, similarity: Column) -> Column:
+    return F.struct(line["paragraph"], family, probability, similarity, line["reach"]).cast(NOTICE)
+
+
+def _tagged(line: Column) -> Column:
+    """The families that an SPDX tag in the line names."""
+    named = F.substring_index(line["text"], TAG, -1)
+    families = [F.when(named.rlike(rf"(?:^|[\s(]){start}"), F.lit(family)) for family, start in IDENTIFIERS.items()]
+    known = F.array_compact(F.array(*families))
+    found = F.when(F.size(known) > 0, known).otherwise(F.array(F.lit(UNKNOWN)))
+    return F.transform(found, lambda family: _notice(line, family, F.lit(1.0), F.lit(1.0)))
+
+
+def _settled(found: Column) -> Column:
+    """One entry for each notice: the one that needs the fewest lines around it, and ``unknown`` only away from known ones."""
+
+    def better(a: Column, b: Column) -> Column:
+        near = F.abs(a["paragraph"] - b["paragraph"]) <= F.greatest(a["reach"], b["reach"])
+        sooner = F.struct(a["reach"], a["paragraph"]) < F.struct(b["reach"], b["paragraph"])
+        beside = F.abs(a["paragraph"] - b["paragraph"]) <= max(REACHES)
+        return (near & (a["family"] == b["family"]) & sooner) | (beside & (b["family"] == UNKNOWN) & (a["family"] != UNKNOWN))
+
+    return F.filter(found, lambda b: ~F.exists(found, lambda a: better(a, b)))
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """``doc_id, families, notices`` of every row of ``docs``.
 
     ``notices`` has an entry for each licence notice: the number of its
     paragraph (line) from 0, the family, the classifier's probability and the
-    similarity to the closest template of that family. ``families`` names the
-    families found, sorted. Both are empty for null, empty and licence-free texts.
+    similarity to the closest template of that family. A notice wrapped over
+    several lines is found from the lines around each line. SPDX tags count as
+    certain. Text worded like a notice that fits no family is ``unknown``, with
+    probability and similarity 0. ``families`` names the families found, sorted.
+    Both are empty for null, empty and licence-free texts.
     """
-    words = evidence(model.templates)
+    words = sorted({*evidence(model.templates), *NOTICE_WORDS})
+    own_of = F.array(*[F.array(*map(F.lit, grams)).cast("array<string>") for grams in own_grams(model.templates)])
 
     def may_be_notice(text: Column) -> Column:
         found = F.lit(False)
@@ -188,25 +279,42 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         return found
 
     def judged(line: Column) -> Column:
-        """The notice that a line is taken for, compared with the templates of its family."""
+        """The notice that a text is taken for, compared with the templates of its family."""
 
         def compared(grams: Column) -> Column:
             def confirmed(best: Column) -> Column:
                 own = F.filter(_similarities(grams, model.templates), lambda s: s["family"] == best["family"])
-                return F.struct(
-                    line["paragraph"].alias("paragraph"),
-                    F.element_at(F.array(*map(F.lit, FAMILIES)), best["family"] + 1).alias("family"),
-                    best["probability"].alias("probability"),
-                    F.array_max(F.transform(own, lambda s: s["similarity"])).alias("similarity"),
-                )
+                similarity = F.array_max(F.transform(own, lambda s: s["similarity"]))
+                named = F.arrays_overlap(F.element_at(own_of, best["family"] + 1), grams)
+                known = _notice(line, F.element_at(F.array(*map(F.lit, FAMILIES)), best["family"] + 1), best["probability"], similarity)
+                sure = (best["probability"] >= model.threshold) & (similarity >= SIMILARITY) & named
+                like = F.regexp_replace(line["text"], r"[^\p{L}\p{N}.-]+", " ").rlike(LIKE_NOTICE)
+                return F.when(sure, known).when(like, _notice(line, F.lit(UNKNOWN), F.lit(0.0), F.lit(0.0)))
 
             return _let(best_family(grams, model), confirmed)
 
-        return _let(ngrams(line["text"]), compared)
+        return F.when(line["text"].contains(TAG), _tagged(line)).otherwise(F.array(_let(ngrams(line["text"]), compared)))
+
+    def around(lines: Column, line: Column) -> Column:
+        """The line alone and, if it is short enough to be wrapped, with the short lines around it."""
+
+        def within(reach: int) -> Column:
+            first = F.greatest(line["paragraph"] - reach, F.lit(0))
+            near = F.slice(lines, first + 1, line["paragraph"] + reach + 1 - first)
+            near = F.filter(near, lambda x: (F.length(x["text"]) <= WRAPPED) & ~x["text"].contains(TAG))
+            text = F.array_join(F.transform(near, lambda x: x["text"]), " ") if reach else line["text"]
+            return F.struct(line["paragraph"].alias("paragraph"), text.alias("text"), F.lit(reach).alias("reach"))
+
+        wrapped = (F.length(line["text"]) <= WRAPPED) & ~line["text"].contains(TAG)
+        return F.when(wrapped, F.array(*map(within, REACHES))).otherwise(F.array(within(0)))
+
+    def notices_in(lines: Column) -> Column:
+        likely = F.filter(lines, lambda line: may_be_notice(line["text"]))
+        texts = F.flatten(F.transform(likely, lambda line: around(lines, line)))
+        return _let(F.array_compact(F.flatten(F.transform(texts, judged))), _settled)
 
-    lines = F.transform(F.split("text", "\n"), lambda text, i: F.struct(i.alias("paragraph"), text.alias("text")))
-    likely = F.filter(lines, lambda line: may_be_notice(F.lower(line["text"])))
-    found = F.filter(F.transform(likely, judged), lambda n: (n["probability"] >= model.threshold) & (n["similarity"] >= SIMILARITY))
+    lines = F.transform(F.split(F.lower("text"), "\n"), lambda text, i: F.struct(i.alias("paragraph"), text.alias("text")))
+    found = F.transform(_let(lines, notices_in), lambda n: F.struct(*[n[c].alias(c) for c in ("paragraph", "family", "probability", "similarity")]))
     none = F.array().cast("array<struct<paragraph: int, family: string, probability: double, similarity: double>>")
     notices = documents_of(docs).select("doc_id", F.when(may_be_notice(F.lower("text")), found).otherwise(none).alias("notices"))
     return notices.select("doc_id", F.array_sort(F.array_distinct(F.col("notices")["family"])).alias("families"), "notices")

@@ -129,3 +129,19 @@ def test_license_notices(spark):
     found = licenses.find_licenses(spark.createDataFrame(cases, "doc_id long, text string"), model).collect()
     assert {r.doc_id: r.families for r in found} == {1: ["mit"], 2: ["cc-by"], 3: [], 4: [], 5: []}
     assert [r.notices[0].paragraph for r in found if r.doc_id == 1] == [1]
+
+
+def test_more_license_families(spark):
+    docs, _ = _labelled(spark)
+    cases = {
+        "Some words.\nAll rights reserved.\nMore words.": ["all-rights-reserved"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Licensed under CC0 1.0.": ["cc0"],
+        "// SPDX-License-Identifier: (MIT OR GPL-2.0-only)": ["gpl", "mit"],
+        "// SPDX-License-Identifier: Zlib": ["unknown"],
+        "Released under the Elastic License 2.0.": ["unknown"],
+        "She asked for permission to leave.\nHis fishing license was lost.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.families for r in licenses.find_licenses(rows, licenses.train(docs)).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
