@@ -114,7 +114,7 @@ SAMPLE_PARAGRAPHS = 4_000
 #: Share of a template's n-grams that a notice must have.
 SIMILARITY = 0.6
 #: Lines before and after a line that are read with it, as notices are often wrapped.
-REACHES = (0,)
+REACHES = (0, 1, 3)
 #: Characters of a wrapped line, at most.
 WRAPPED = 200
 #: Ordinary paragraphs of the sample that may pass for a notice before templates are compared.

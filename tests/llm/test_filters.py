@@ -131,10 +131,17 @@ def test_license_notices(spark):
     assert [r.notices[0].paragraph for r in found if r.doc_id == 1] == [1]
 
 
-def test_more_license_families(spark):
+def test_more_license_families_and_wrapped_notices(spark):
     docs, _ = _labelled(spark)
+    gpl = "This program is free software: you can redistribute it and/or modify\n{}it under the terms of the GNU {}General Public License as published by\n{}the Free Software Foundation."
     cases = {
         "Some words.\nAll rights reserved.\nMore words.": ["all-rights-reserved"],
+        gpl.format("", "", ""): ["gpl"],
+        "# " + gpl.format("# ", "Lesser ", "# "): ["lgpl"],
+        " * " + gpl.format(" * ", "Affero ", " * "): ["agpl"],
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are\nmet:": ["bsd"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files, to deal": ["mit"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": ["isc"],
         "This is free and unencumbered software released into the public domain.": ["unlicense"],
         "Licensed under CC0 1.0.": ["cc0"],
         "// SPDX-License-Identifier: (MIT OR GPL-2.0-only)": ["gpl", "mit"],
