@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, run_folder
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -14,6 +14,30 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as compressed columns to a new folder of ``job`` on shared storage, and read from there."""
+    at = run_folder(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(at)
+    return df.sparkSession.read.schema(df.schema).parquet(at)
+
+
+def numbered(df: DataFrame, order: list[str], job: str) -> DataFrame:
+    """``df`` with ``number``, the place of each row from 0 in the order of the columns ``order``.
+
+    The rows are sorted by range over all tasks and stored. Only the number of
+    rows in each part meets in one task.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stored(ranges.withColumn("in_part", F.monotonically_increasing_id()), job)
+    part = F.shiftright("in_part", 33).alias("part")
+    parts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows") - F.shiftleft("part", 33)
+    shifts = F.broadcast(parts.select("part", before.alias("shift")))
+    return rows.join(shifts, F.shiftright("in_part", 33) == F.col("part")).select(
+        *[rows[c] for c in df.columns], (F.col("in_part") + F.col("shift")).alias("number")
+    )
+
+
 def new_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (Spark ignores case)."""
     taken = {c.lower() for c in df.columns}

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, licenses, packing, passages, personal_data, quality, quality_rules, sharding, simhash, url_rules
-from .common import sha256_text
+from . import alignment, chat, decontamination, licenses, packing, passages, personal_data, quality, quality_rules, sharding, simhash, url_rules
+from .common import sha256_text, stored
 from .url_rules import Rule
 
 SHARDS = 8
@@ -148,3 +148,26 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What the training windows of every conversation hold, read back from their text and loss masks."""
+    read = chat.read_back(chat.format_conversations(turns))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        sha256_text(F.array_join(lines, "")).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"),
+        sha256_text(learned).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long").alias("formatted_chars"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document; their files lie where TOKENIZER_DIR says by default."""
+    aligned = alignment.align(read_table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    groups = F.when(F.col("groups") == "", "").otherwise(sha256_text(F.col("groups")))
+    digests = stored(aligned.withColumn("groups_sha256", groups).drop("groups"), "alignment")
+    return alignment.link_strengths(digests)
