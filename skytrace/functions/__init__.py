@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: time, text, numbers and records."""
 
 from .numeric import marker_size, nan_to_null, speed_label
-from .records import parse_record, parse_whole_object, record_json, record_struct
+from .records import parse_record, parse_whole_object, quotes_number, record_json, record_struct
 from .text import clean_callsign, message_key
 from .timefmt import epoch_to_instant, epoch_to_iso, instant_to_iso, parse_instant, run_time
 
@@ -15,6 +15,8 @@ __all__ = [
     "nan_to_null",
     "parse_instant",
     "parse_record",
+    "parse_whole_object",
+    "quotes_number",
     "record_json",
     "record_struct",
     "run_time",

@@ -30,8 +30,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[ :]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
-USER_INFO = re.compile(r"[^\s/?#@:]{1,256}:[^\s/?#@]{1,256}(?=@)")
-SECRET = re.compile(r"[\"']?([^\s\"',;]{8,256})")
+USER_INFO = re.compile(r"[^\s/?#@:]++:[^\s/?#@]++(?=@)")
+SECRET = re.compile(r"[\"']?([^\s\"',;]{8,}+)")
 ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 #: Words that announce an account number or a secret, in the spellings that are searched for.
@@ -62,7 +62,7 @@ def spans(text: str | None) -> list[tuple[int, int, str]]:
     if not text:
         return []
     found: list[tuple[int, int, str]] = []
-    reach = dict.fromkeys(("email", "number"), 0)
+    reach = dict.fromkeys(("email", "number", "secret"), 0)
     for last, anchor in _anchors().iter(text):
         if anchor == "email":
             start = last
@@ -87,10 +87,13 @@ def spans(text: str | None) -> list[tuple[int, int, str]]:
             match = USER_INFO.match(text, last + 1)
             if match:
                 found.append((*match.span(), "login"))
+        elif last < reach["secret"]:
+            continue
         elif anchor == "secret":
             match = SECRET.match(text, last + 1)
             if match:
                 found.append((*match.span(1), "secret"))
+                reach["secret"] = match.end()
         elif ACCESS_KEY.match(text, last + 1) and not text[max(0, last - 4) : last - 3].isalnum():
             found.append((last - 3, last + 17, "secret"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

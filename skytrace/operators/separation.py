@@ -13,8 +13,13 @@ _RESULT = "poll_id long, state_index int, icao24 string, neighbour_icao24 string
 
 
 def _distance_m(lat: np.ndarray, lon: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Great-circle distances between points ``a`` and ``b``, given in radians."""
-    h = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin((lon[b] - lon[a]) / 2) ** 2
+    """Great-circle distances between points ``a`` and ``b``; latitudes in radians, longitudes in degrees.
+
+    Both names of the 180th meridian are the same place, exactly.
+    """
+    apart = np.abs(lon[b] - lon[a])
+    apart = np.radians(np.where(apart > 180, 360 - apart, apart))
+    h = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin(apart / 2) ** 2
     return 2 * SPHERE_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(h)))
 
 
@@ -28,7 +33,7 @@ def _neighbours(poll: pd.DataFrame) -> pd.DataFrame:
     """
     poll = poll.sort_values(["latitude", "state_index"], ignore_index=True)
     size = len(poll)
-    lat, lon = np.radians(poll["latitude"].to_numpy()), np.radians(poll["longitude"].to_numpy())
+    lat, lon = np.radians(poll["latitude"].to_numpy()), poll["longitude"].to_numpy()
     aircraft, index = pd.factorize(poll["icao24"])[0], poll["state_index"].to_numpy()
     best, chosen = np.full(size, np.inf), np.full(size, -1)
     for side in (1, -1):

@@ -29,6 +29,7 @@ from ..schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from ..sources.archives import read_archive_lines
 from ..sources.poll_archive import read_archived_records, write_poll_archive
 from ..sources.dimension import read_country_dimension
+from ..sources.exports import read_newest_export, write_export
 from ..sources.snapshots import read_poll_snapshots
 from .common import RunFolders
 
@@ -106,21 +107,22 @@ def poll_publish_job(spark: SparkSession, folder: str, n: int = config.PUBLISH_C
     return read_published(spark, run.output, ("poll_id", "state_index"))
 
 
-def sample_export_job(spark: SparkSession, folder: str, n: int = config.SAMPLE_CAP) -> DataFrame:
-    """Export the first ``n`` normalised states of each poll as JSON lines, nulls written out.
+def sample_export_job(spark: SparkSession, folder: str, n: int = config.SAMPLE_CAP, place: str | None = None) -> DataFrame:
+    """Export the first ``n`` normalised states of each poll at ``place`` as JSON lines, nulls written out.
 
-    The export folder is overwritten, so it holds only the newest export.
+    Returns what readers of ``place`` see: this export alone, however many came
+    before. Without a place, the export lies in the folder of this run.
     """
-    run = RunFolders(spark, "export")
-    records = normalize(cap(read_poll_snapshots(spark, folder), n)).select(*RECORD_COLUMNS)
-    records.write.mode("overwrite").option("ignoreNullFields", False).json(run.output)
-    return spark.read.schema(RECORD_SCHEMA).json(run.output)
+    place = place or RunFolders(spark, "export").output
+    write_export(normalize(cap(read_poll_snapshots(spark, folder), n)).select(*RECORD_COLUMNS), place)
+    return read_newest_export(spark, place, RECORD_SCHEMA)
 
 
 def poll_archive_job(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """Archive every poll at ``place``, raw and as normalised records; return the records read back from there.
 
-    Without a place, the archive lies in the folder of this run.
+    Without a place, the archive lies in the folder of this run. Archiving polls
+    again adds files; the readers of the archive see one copy of each poll.
     """
     place = place or RunFolders(spark, "poll-archive").output
     polls = read_poll_snapshots(spark, folder)

@@ -60,6 +60,15 @@ def test_base_personal_data_matches_plain_patterns():
         assert {s for s in personal_data.spans(text) if s[2] in patterns} == want
 
 
+def test_long_secrets_are_found_to_their_end():
+    # Made-up secrets of any length; the cue words inside one start no second one.
+    for secret in ("a1" * 2500, "x" * 600 + "token=" + "y" * 600):
+        text = f"see token={secret}, or https://joe{'e' * 400}:{'p' * 3000}@example.com/"
+        assert [text[a:b] for a, b, kind in personal_data.spans(text) if kind == "secret"] == [secret]
+        assert [b - a for a, b, kind in personal_data.spans(text) if kind == "login"] == [3404]
+        assert secret[-5:] not in personal_data.redact(text)
+
+
 def test_cards_secrets_and_redaction():
     """All values are made up; the card numbers are the usual test numbers."""
     text = "card 4111 1111 1111 1111, not 4111 1111 1111 1112; password=abcDEF123456 at ftp://joe:pw12@host DE89 3704 0044 0532 0130 00 IBAN DE89 3704 0044 0532 0130 00"

@@ -16,7 +16,8 @@ from skytrace.operators.parsing import parse_messages, quarantined_messages
 from skytrace.operators.snapshots import encode_messages, normalize_states
 from skytrace.plans import ingest, reports, streams, telemetry
 from skytrace.plans.ingest import publish_messages
-from skytrace.schemas import ALERT_SCHEMA, ENRICHED_SUMMARY_SCHEMA, PARSED_SCHEMA, POSITION_SCHEMA, SUMMARY_SCHEMA
+from skytrace.schemas import ALERT_SCHEMA, ENRICHED_SUMMARY_SCHEMA, PARSED_SCHEMA, POSITION_SCHEMA, RECORD_SCHEMA, SUMMARY_SCHEMA
+from skytrace.sources.exports import read_newest_export
 from skytrace.sources.messages import stream_message_folder
 from skytrace.sources.results import read_result_table
 from skytrace.streaming import jobs
@@ -43,6 +44,39 @@ def test_nan_is_a_number_and_its_quoted_name_is_not(spark):
     assert '"velocity":NaN' in again and '"callsign":"NaN"' in again
 
 
+def test_infinite_numbers_come_back_and_their_quoted_names_are_text(spark):
+    words = ["Infinity", "-Infinity", "+Infinity", "+INF", "-INF", "INF", "NaN"]
+    log = messages_df(spark, [f'{{"icao24": "a00001", "velocity": "{word}", "callsign": "{word}"}}' for word in words])
+    assert [(r.velocity, r.callsign) for r in parse_messages(log, carry=("msg_offset",)).orderBy("msg_offset").collect()] == [(None, word) for word in words]
+    bare = messages_df(spark, ['{"icao24": "a00001", "velocity": Infinity, "latitude": -Infinity}'])
+    for _ in range(2):
+        parsed = parse_messages(bare).first()
+        assert (parsed.velocity, parsed.latitude) == (float("inf"), float("-inf"))
+        bare = messages_df(spark, [encode_messages(parse_messages(bare)).select(F.col("value").cast("string")).first()[0]])
+
+
+def test_no_text_passes_as_whole_by_ending_the_check_itself(spark):
+    forged = ['{"icao24":"a"},{"_end":1}]', '{"icao24":"a"},{"_end":0}] ', '{"icao24":"a"}]']
+    assert [r.icao24 for r in parse_messages(messages_df(spark, forged)).collect()] == [None] * 3
+    assert quarantined_messages(messages_df(spark, forged)).count() == 3
+
+
+def test_archives_reject_quoted_numbers_that_are_none(spark):
+    lines = [(word, 1, f'{{"icao24":"a00001","velocity":"{word}"}}') for word in ("NaN", "Infinity", "-INF", "n/a")]
+    lines.append(("good", 1, '{"icao24":"a00001","velocity":NaN,"callsign":"NaN"}'))
+    scan = scan_archive(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert [r.file_name for r in scan.records.collect()] == ["good"]
+
+
+def test_an_export_replaces_earlier_ones_at_its_place(spark, scratch_dir):
+    place = f"{scratch_dir}/export"
+    assert read_newest_export(spark, place, RECORD_SCHEMA).count() == 0
+    for number, polls in enumerate(([1772409600, 1772409615], [1772409600], [])):
+        _polls(spark, f"{scratch_dir}/{number}", polls)
+        assert ingest.sample_export_job(spark, f"{scratch_dir}/{number}", place=place).count() == 2 * len(polls)
+    assert read_newest_export(spark, place, RECORD_SCHEMA).count() == 0
+
+
 def test_archives_reject_lines_that_are_not_whole(spark):
     bad = [text for text in NOT_WHOLE if text and text.strip()]
     lines = [(f"bad{i}", 1, text) for i, text in enumerate(bad)] + [("good", 1, GOOD), ("good", 2, " "), ("blank", 1, "  ")]
