@@ -3,12 +3,13 @@
 from .numeric import marker_size, nan_to_null, speed_label
 from .records import parse_record, parse_whole_object, quotes_number, record_json, record_struct
 from .text import clean_callsign, message_key
-from .timefmt import epoch_to_instant, epoch_to_iso, instant_to_iso, parse_instant, run_time
+from .timefmt import epoch_to_instant, epoch_to_iso, event_date, instant_to_iso, parse_instant, run_time
 
 __all__ = [
     "clean_callsign",
     "epoch_to_instant",
     "epoch_to_iso",
+    "event_date",
     "instant_to_iso",
     "marker_size",
     "message_key",

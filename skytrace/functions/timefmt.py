@@ -73,3 +73,8 @@ def instant_to_iso(instant: ColumnOrName) -> Column:
 def run_time(now: Column | None = None) -> Column:
     """The clock of a run: ``now`` if given, else the query's current timestamp."""
     return now if now is not None else F.current_timestamp()
+
+
+def event_date(time: ColumnOrName) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(to_col(time)) / 86400).cast("int"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,14 +49,17 @@ def default_rules() -> list[AlertRule]:
     return [low_altitude_rule(), high_speed_rule()]
 
 
-def raise_alerts(parsed: DataFrame, rules: list[AlertRule] | None = None, now: Column | None = None) -> DataFrame:
+def raise_alerts(
+    parsed: DataFrame, rules: list[AlertRule] | None = None, now: Column | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """One alert row per airborne observation and matching rule.
 
     All rules are evaluated in one pass over the input: each row builds the
     array of the rules it matches and that array is exploded, so an
     observation matching two rules gives two rows and the source is read once
     (a union of one filter per rule would read it once per rule). A null
-    measure fails a rule. No position, country or time is required.
+    measure fails a rule. No position, country or time is required. ``carry``
+    names further columns of ``parsed`` to keep in front.
     """
     rules = rules if rules is not None else default_rules()
     matches = F.array_compact(
@@ -70,7 +74,7 @@ def raise_alerts(parsed: DataFrame, rules: list[AlertRule] | None = None, now: C
         airborne_states(parsed)
         .select("*", F.inline(matches))
         .withColumn("processed_at", run_time(now))
-        .select(*ALERT_COLUMNS)
+        .select(*carry, *ALERT_COLUMNS)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import run_time
+from ..functions import event_date, run_time
 from .alerts import high_speed_rule, low_altitude_rule
 
 
@@ -94,3 +94,20 @@ def fleet_alerts(airborne: DataFrame, registry: DataFrame) -> DataFrame:
     )
     alerts = F.col("low_altitude_alerts") + F.col("high_speed_alerts")
     return counted.withColumn("alerts_per_1000", 1000.0 * alerts / F.col("observations"))
+
+
+def fleet_utilisation(flights: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per UTC date, operator and aircraft type: flights, aircraft, hours in the air and distance flown.
+
+    A flight belongs to the date and the fleet of its start as a whole.
+    """
+    return (
+        with_fleet(flights.withColumn("api_event_time", F.col("flight_start")), registry)
+        .groupBy(event_date("flight_start").alias("flight_date"), "operator", "aircraft_type")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.countDistinct("aircraft").alias("aircraft"),
+            (F.sum("duration_seconds") / 3600).alias("flight_hours"),
+            (F.sum("distance_m") / 1000).alias("distance_km"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import run_time
+from ..functions import event_date, run_time
 from ..schemas import LATEST_STATE_COLUMNS, POSITION_COLUMNS, POSITION_HISTORY_COLUMNS
 from .parsing import parse_messages
 
@@ -46,13 +46,12 @@ def position_history(messages: DataFrame) -> DataFrame:
     """
     digest = F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256)), 256)
     positions = position_candidates(parse_messages(messages.withColumn("digest", digest), carry=("msg_offset", "digest")))
-    event_date = F.date_from_unix_date(F.floor(F.unix_seconds("api_event_time") / 86400).cast("int"))
     row = F.struct("msg_offset", *[c for c in POSITION_HISTORY_COLUMNS if c not in ("event_date", "msg_offset")])
     return (
         positions.groupBy("digest")
         .agg(F.min(row).alias("first"))
         .select("digest", "first.*")
-        .select(event_date.alias("event_date"), *POSITION_HISTORY_COLUMNS[1:], F.unhex("digest").alias("digest"))
+        .select(event_date("api_event_time").alias("event_date"), *POSITION_HISTORY_COLUMNS[1:], F.unhex("digest").alias("digest"))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import epoch_to_instant, parse_record
 from ..operators.archives import scan_archive
+from ..operators.conflicts import conflict_forecast as forecast_conflicts
 from ..operators.parsing import is_airborne
 from ..operators.separation import nearest_aircraft as nearest
 from ..operators.snapshots import (
@@ -136,6 +137,11 @@ def nearest_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(normalize_states(spark, folder))
 
 
+def conflict_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of airborne aircraft of each poll that will come too close within 20 minutes."""
+    return forecast_conflicts(normalize_states(spark, folder))
+
+
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the archive files whose every line parses and that hold a record."""
     return scan_archive(read_archive_lines(spark, folder)).records

@@ -19,6 +19,7 @@ from ..schemas import (
     ENRICHED_SUMMARY_SCHEMA,
     FLEET_SUMMARY_SCHEMA,
     LATEST_STATE_SCHEMA,
+    LOST_CONTACT_SCHEMA,
     PARSED_SCHEMA,
     POSITION_HISTORY_SCHEMA,
     POSITION_SCHEMA,
@@ -233,6 +234,28 @@ def emergency_codes_job(spark: SparkSession, folder: str) -> DataFrame:
     return latest_version(read_result_table(spark, run.output, EMERGENCY_SCHEMA, partitions=("version",)))
 
 
+def lost_contact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the contact stream over the log; return its table of airborne aircraft that fell silent."""
+    run = RunFolders(spark, "contacts")
+    jobs.run_to_end(
+        jobs.start_lost_contact_job(
+            stream_message_log(spark, folder), run.output, run.sub("store"), run.checkpoint, available_now=True
+        )
+    )
+    return latest_version(read_result_table(spark, run.output, LOST_CONTACT_SCHEMA, partitions=("version",)))
+
+
+def alert_to_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the alert and landing stream over the log; return every alert with the landing that follows."""
+    run = RunFolders(spark, "landings")
+    jobs.run_to_end(
+        jobs.start_alert_landing_job(
+            stream_message_log(spark, folder), run.output, run.sub("store"), run.checkpoint, available_now=True
+        )
+    )
+    return jobs.read_alert_landings(spark, run.output)
+
+
 def quarantined_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validating console job; return the side table of quarantined messages."""
     run = RunFolders(spark, "quarantine")

@@ -19,7 +19,7 @@ from ..operators.parsing import (
 )
 from ..functions.geo import EARTH_RADIUS_KM
 from ..operators.feed import delay_counts, feed_health, first_messages
-from ..operators.fleets import fleet_alerts
+from ..operators.fleets import fleet_alerts, fleet_utilisation
 from ..operators.flights import flight_instants, ground_changes
 from ..operators.flights import flight_segments as segments
 from ..operators.flights import positioned_airborne
@@ -184,3 +184,8 @@ def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_alert_report(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts by operator and aircraft type over all history."""
     return fleet_alerts(airborne(parsed_log(spark, folder)), read_registry(spark, folder))
+
+
+def fleet_utilisation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, aircraft, hours in the air and distance of every fleet by day."""
+    return fleet_utilisation(flight_segments_by_contact(spark, folder), read_registry(spark, folder))

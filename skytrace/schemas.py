@@ -237,6 +237,36 @@ EMERGENCY_SCHEMA = _struct(
     ]
 )
 
+# Airborne aircraft that fell silent.
+LOST_CONTACT_SCHEMA = _struct(
+    [
+        ("icao24", STRING),
+        ("last_seen", TIMESTAMP),
+        ("seen_again", TIMESTAMP),
+        ("callsign", STRING),
+        ("position_time", TIMESTAMP),
+        ("latitude", DOUBLE),
+        ("longitude", DOUBLE),
+        ("baro_altitude", DOUBLE),
+    ]
+)
+
+# Alerts with the landing that follows.
+ALERT_LANDING_SCHEMA = _struct(
+    [
+        ("msg_offset", LONG),
+        ("alert_type", STRING),
+        ("icao24", STRING),
+        ("callsign", STRING),
+        ("origin_country", STRING),
+        ("api_event_time", TIMESTAMP),
+        ("landing_time", TIMESTAMP),
+        ("seconds_to_landing", DOUBLE),
+        ("landing_latitude", DOUBLE),
+        ("landing_longitude", DOUBLE),
+    ]
+)
+
 # The current-state table: newest positioned observation per aircraft.
 LATEST_STATE_SCHEMA = _struct(
     [

@@ -11,20 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import config
 from ..operators.alerts import EPISODE_GAP_SECONDS, episode_measures, raise_alerts
+from ..operators.contacts import contacts, first_observations, lost_contacts
 from ..operators.emergencies import emergency_sightings, emergency_table
 from ..operators.fleets import fleet_summary
+from ..operators.flights import ground_changes
+from ..operators.landings import LANDING_SECONDS, landings_after
 from ..operators.parsing import identified_states, parse_messages, parsed_columns, quarantined_messages, summarizable_states
 from ..operators.positions import flatten_latest, newest_state, position_candidates, position_history, position_log
 from ..operators.traffic import country_summary, enrich_summary, summary_partials
-from ..schemas import POSITION_HISTORY_SCHEMA, with_field
+from ..schemas import ALERT_LANDING_SCHEMA, POSITION_HISTORY_SCHEMA, with_field
 from ..sources.results import read_result_table
+from .days import event_day, newest_days, on_days
 from .sinks import aggregate_and_write, print_sample, require_own_output, with_trigger, write_batch_partition, write_version
 
 
@@ -254,7 +258,7 @@ def start_position_history_job(
 
     Each batch adds files to the dates of its own rows and touches no others. A
     copy of a message of an earlier batch is found by its digest among the rows
-    of the dates that the new batch spans.
+    of the same dates.
     """
     spark = messages.sparkSession
     require_own_output(spark, table_path, checkpoint)
@@ -263,11 +267,11 @@ def start_position_history_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = position_history(batch).persist()
         try:
-            first, last = new.agg(F.min("event_date"), F.max("event_date")).first()
-            if first is None:
+            dates = [row.event_date for row in new.select("event_date").distinct().collect()]
+            if not dates:
                 return
             held = read_result_table(spark, table_path, schema, partitions=("batch_id",)).where(
-                F.col("event_date").between(first, last) & (F.col("batch_id") < batch_id)
+                F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id)
             )
             added = new.join(held.select("digest"), "digest", "left_anti").select(*schema.fieldNames())
             write_batch_partition(added.hint("rebalance", "event_date"), table_path, batch_id, divided_by=("event_date",))
@@ -301,6 +305,86 @@ def start_emergency_codes_job(
     return with_trigger(writer, available_now).start()
 
 
+def start_lost_contact_job(
+    messages: DataFrame, table_path: str, store_path: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Keep a table of airborne aircraft that fell silent, brought up to date with every batch.
+
+    The instants of all aircraft and the contacts made of them are stored by day at
+    ``store_path``. A batch redoes the contacts of its own days only, so a late
+    message ends, splits or removes the silence it falls into, and neither late
+    messages nor the cut into batches change the table. Contacts are few for each
+    aircraft and day; the table is made from all of them as a new ``version=N``.
+    """
+    spark = messages.sparkSession
+    require_own_output(spark, table_path, checkpoint)
+    require_own_output(spark, store_path, checkpoint)
+    instants_path, contacts_path = f"{store_path}/instants", f"{store_path}/contacts"
+    values = ("on_ground", "callsign", "latitude", "longitude", "baro_altitude")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        observations = parse_messages(batch, carry=("msg_offset",)).where("icao24 != '' and api_event_time is not null")
+        instants = first_observations(observations, values).withColumn("day", event_day("api_event_time"))
+        new = write_batch_partition(instants, instants_path, batch_id, divided_by=("day",))
+        days = {row.day for row in new.select("day").distinct().collect()}
+        if not days:
+            return
+        held = on_days(read_result_table(spark, instants_path, instants.schema), days)
+        whole = first_observations(held, values).withColumn("day", event_day("api_event_time"))
+        found = contacts(whole)
+        write_batch_partition(found, contacts_path, batch_id, divided_by=("day",))
+        stored = newest_days(read_result_table(spark, contacts_path, found.schema, partitions=("batch_id",)))
+        write_version(lost_contacts(stored), table_path, batch_id)
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return with_trigger(writer, available_now).start()
+
+
+def start_alert_landing_job(
+    messages: DataFrame, table_path: str, store_path: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Keep a table of all alerts, each with the landing that follows it within half an hour.
+
+    Alerts and ground statuses are stored by day at ``store_path``. A batch redoes
+    the days whose alerts it may concern, so an alert's row is completed when its
+    landing arrives in a later batch. The table is read with ``newest_days``.
+    """
+    spark = messages.sparkSession
+    require_own_output(spark, table_path, checkpoint)
+    require_own_output(spark, store_path, checkpoint)
+    alerts_path, ground_path = f"{store_path}/alerts", f"{store_path}/ground"
+    columns = ("msg_offset", "alert_type", "icao24", "callsign", "origin_country", "api_event_time")
+    values = ("on_ground", "callsign", "origin_country", "latitude", "longitude")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(batch, carry=("msg_offset",)).persist()
+        try:
+            raised = raise_alerts(parsed, carry=("msg_offset",)).select(*columns, event_day("api_event_time").alias("day"))
+            alerts = write_batch_partition(raised, alerts_path, batch_id, divided_by=("day",))
+            status = parsed.where("icao24 != '' and api_event_time is not null and on_ground is not null")
+            status = first_observations(status, values).withColumn("day", event_day("api_event_time"))
+            ground = write_batch_partition(status, ground_path, batch_id, divided_by=("day",))
+        finally:
+            parsed.unpersist()
+        earlier = event_day(F.col("api_event_time") - F.make_interval(secs=F.lit(LANDING_SECONDS)))
+        touched = alerts.select("day").union(ground.select("day")).union(ground.select(earlier))
+        days = {row.day for row in touched.distinct().collect()}
+        held = on_days(read_result_table(spark, alerts_path, raised.schema), days)
+        with_next = days | {day + 1 for day in days if day is not None}
+        changes = ground_changes(on_days(read_result_table(spark, ground_path, status.schema), with_next))
+        completed = landings_after(held, changes.where("movement = 'LANDING'"))
+        write_batch_partition(completed, table_path, batch_id, divided_by=("day",))
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return with_trigger(writer, available_now).start()
+
+
+def read_alert_landings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that the alert and landing job keeps at ``table_path``."""
+    table = read_result_table(spark, table_path, ALERT_LANDING_SCHEMA, partitions=("day", "batch_id"))
+    return newest_days(table).drop("day", "batch_id")
+
+
 def start_quarantine_job(
     messages: DataFrame, quarantine_path: str, accepted_path: str, checkpoint: str, available_now: bool = False, num_rows: int = 20
 ) -> StreamingQuery:
