@@ -32,7 +32,7 @@ from .common import documents_of
 from .packing import SPLIT_PATTERN
 
 #: Bytes of text that are aligned at once; a longer text is a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 _PAIRS = "array<struct<a:int,b:int,links:long>>"
 _COUNTS = "array<struct<pair:int,links:int>>"
 
