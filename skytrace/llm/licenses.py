@@ -113,10 +113,13 @@ SAMPLE_DOCUMENTS = 1_000
 SAMPLE_PARAGRAPHS = 4_000
 #: Share of a template's n-grams that a notice must have.
 SIMILARITY = 0.6
-#: Lines before and after a line that are read with it, as notices are often wrapped.
-REACHES = (0, 1, 3)
-#: Characters of a wrapped line, at most.
-WRAPPED = 200
+#: Words and characters of the longest template.
+LONGEST_WORDS = max(len(text.split()) for texts in TEMPLATES.values() for text in texts)
+LONGEST = max(len(text) for texts in TEMPLATES.values() for text in texts)
+#: Lines before and after a line that are read with it, as notices are often wrapped; at the most a word a line.
+REACHES = (0, 1, 4, LONGEST_WORDS)
+#: Characters read of the text before and after a line: a notice with comment marks and indents.
+SPAN = 2 * LONGEST
 #: Ordinary paragraphs of the sample that may pass for a notice before templates are compared.
 FALSE_POSITIVES = 0.001
 
@@ -247,15 +250,23 @@ def _tagged(line: Column) -> Column:
 
 
 def _settled(found: Column) -> Column:
-    """One entry for each notice: the one that needs the fewest lines around it, and ``unknown`` only away from known ones."""
+    """One entry for each notice: the one that needs the fewest lines around it, and ``unknown`` only away from known ones.
+
+    ``found`` lists the entries of each line that has any. Only lines in reach are
+    compared, so the time grows with the number of notices alone.
+    """
+    far = max(REACHES)
 
     def better(a: Column, b: Column) -> Column:
         near = F.abs(a["paragraph"] - b["paragraph"]) <= F.greatest(a["reach"], b["reach"])
         sooner = F.struct(a["reach"], a["paragraph"]) < F.struct(b["reach"], b["paragraph"])
-        beside = F.abs(a["paragraph"] - b["paragraph"]) <= max(REACHES)
-        return (near & (a["family"] == b["family"]) & sooner) | (beside & (b["family"] == UNKNOWN) & (a["family"] != UNKNOWN))
+        return near & (((a["family"] == b["family"]) & sooner) | ((b["family"] == UNKNOWN) & (a["family"] != UNKNOWN)))
+
+    def lasting(own: Column, place: Column) -> Column:
+        around = F.flatten(F.slice(found, F.greatest(place - far, F.lit(0)) + 1, F.lit(2 * far + 1)))
+        return _let(around, lambda others: F.filter(own, lambda b: ~F.exists(others, lambda a: better(a, b))))
 
-    return F.filter(found, lambda b: ~F.exists(found, lambda a: better(a, b)))
+    return F.flatten(F.transform(found, lasting))
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -296,24 +307,30 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         return F.when(line["text"].contains(TAG), _tagged(line)).otherwise(F.array(_let(ngrams(line["text"]), compared)))
 
     def around(lines: Column, line: Column) -> Column:
-        """The line alone and, if it is short enough to be wrapped, with the short lines around it."""
+        """The line alone, and with more and more of the lines around it."""
+
+        def joined(part: Column, end: str) -> Column:
+            return F.array_join(F.transform(F.filter(part, lambda x: ~x["text"].contains(TAG)), lambda x: x[end]), " ")
 
         def within(reach: int) -> Column:
-            first = F.greatest(line["paragraph"] - reach, F.lit(0))
-            near = F.slice(lines, first + 1, line["paragraph"] + reach + 1 - first)
-            near = F.filter(near, lambda x: (F.length(x["text"]) <= WRAPPED) & ~x["text"].contains(TAG))
-            text = F.array_join(F.transform(near, lambda x: x["text"]), " ") if reach else line["text"]
-            return F.struct(line["paragraph"].alias("paragraph"), text.alias("text"), F.lit(reach).alias("reach"))
+            before = F.slice(lines, F.greatest(line["paragraph"] - reach, F.lit(0)) + 1, F.least(line["paragraph"], F.lit(reach)))
+            after = F.slice(lines, line["paragraph"] + 2, F.lit(reach))
+            own = F.when(F.length(line["text"]) <= 2 * SPAN, line["text"]).otherwise(F.concat_ws(" ", line["head"], line["tail"]))
+            text = F.concat_ws(" ", F.right(joined(before, "tail"), F.lit(SPAN)), own, F.substring(joined(after, "head"), 1, SPAN))
+            return F.struct(line["paragraph"].alias("paragraph"), (text if reach else line["text"]).alias("text"), F.lit(reach).alias("reach"))
 
-        wrapped = (F.length(line["text"]) <= WRAPPED) & ~line["text"].contains(TAG)
-        return F.when(wrapped, F.array(*map(within, REACHES))).otherwise(F.array(within(0)))
+        return F.when(line["text"].contains(TAG), F.array(within(0))).otherwise(F.array(*map(within, REACHES)))
 
     def notices_in(lines: Column) -> Column:
         likely = F.filter(lines, lambda line: may_be_notice(line["text"]))
-        texts = F.flatten(F.transform(likely, lambda line: around(lines, line)))
-        return _let(F.array_compact(F.flatten(F.transform(texts, judged))), _settled)
+        of_line = F.transform(likely, lambda line: F.array_compact(F.flatten(F.transform(around(lines, line), judged))))
+        return _let(F.filter(of_line, lambda found: F.size(found) > 0), _settled)
+
+    def numbered_line(text: Column, number: Column) -> Column:
+        ends = F.substring(text, 1, SPAN).alias("head"), F.right(text, F.lit(SPAN)).alias("tail")
+        return F.struct(number.alias("paragraph"), text.alias("text"), *ends)
 
-    lines = F.transform(F.split(F.lower("text"), "\n"), lambda text, i: F.struct(i.alias("paragraph"), text.alias("text")))
+    lines = F.transform(F.split(F.lower("text"), "\n"), numbered_line)
     found = F.transform(_let(lines, notices_in), lambda n: F.struct(*[n[c].alias(c) for c in ("paragraph", "family", "probability", "similarity")]))
     none = F.array().cast("array<struct<paragraph: int, family: string, probability: double, similarity: double>>")
     notices = documents_of(docs).select("doc_id", F.when(may_be_notice(F.lower("text")), found).otherwise(none).alias("notices"))

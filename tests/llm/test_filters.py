@@ -140,6 +140,22 @@ def test_license_notices(spark):
     assert [r.notices[0].paragraph for r in found if r.doc_id == 1] == [1]
 
 
+def test_notices_wrapped_in_any_way(spark):
+    """Made-up files: a notice that begins at the end of a long line, one with a few words a line, and very many notices."""
+    docs = spark.range(300).selectExpr("id as doc_id", "concat('plain words about item ', id, ' and the weather') as text")
+    model = licenses.train(docs)
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    words = bsd.split()
+    narrow = "\n".join("# " + " ".join(words[i : i + 2]) for i in range(0, len(words), 2))
+    after_long_line = "word " * 45 + " ".join(words[:10]) + "\n" + " ".join(words[10:])
+    cases = [(1, narrow), (2, after_long_line), (3, "word " * 20_000 + " ".join(words[:6]) + "\n" + " ".join(words[6:]) + " word" * 20_000)]
+    cases.append((4, "\n".join([bsd, "x = 1"] * 10_000)))
+    found = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(cases, "doc_id long, text string"), model).collect()}
+    assert [found[i].families for i in range(1, 5)] == [["bsd"]] * 4
+    assert [len(found[i].notices) for i in range(1, 5)] == [1, 1, 1, 10_000]
+    assert [n.paragraph for n in found[4].notices] == list(range(0, 20_000, 2))
+
+
 def test_more_license_families_and_wrapped_notices(spark):
     docs, _ = _labelled(spark)
     gpl = "This program is free software: you can redistribute it and/or modify\n{}it under the terms of the GNU {}General Public License as published by\n{}the Free Software Foundation."
