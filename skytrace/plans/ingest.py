@@ -15,6 +15,7 @@ from .. import config
 from ..functions import epoch_to_instant, parse_record
 from ..operators.archives import scan_archive
 from ..operators.conflicts import conflict_forecast as forecast_conflicts
+from ..operators.history import complete_history
 from ..operators.parsing import is_airborne
 from ..operators.separation import nearest_aircraft as nearest
 from ..operators.snapshots import (
@@ -32,7 +33,7 @@ from ..sources.poll_archive import read_archived_records, write_poll_archive
 from ..sources.dimension import read_country_dimension
 from ..sources.exports import read_newest_export, write_export
 from ..sources.snapshots import read_poll_snapshots
-from .common import RunFolders
+from .common import RunFolders, parsed_log
 
 
 def publish_messages(messages: DataFrame, path: str, order: tuple[str, ...]) -> None:
@@ -142,6 +143,20 @@ def conflict_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_conflicts(normalize_states(spark, folder))
 
 
+def complete_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one observation history of the message log, the polls and the archives, and return it.
+
+    Archive files that are rejected whole are listed, with their reasons, next to the table.
+    """
+    run = RunFolders(spark, "complete-history")
+    archives = scan_archive(read_archive_lines(spark, folder))
+    archives.rejected.write.parquet(run.sub("rejected"))
+    log = parsed_log(spark, folder, carry=("msg_offset",))
+    history = complete_history(log, normalize_states(spark, folder), archives.records)
+    history.write.parquet(run.output)
+    return spark.read.schema(history.schema).parquet(run.output)
+
+
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the archive files whose every line parses and that hold a record."""
     return scan_archive(read_archive_lines(spark, folder)).records

@@ -17,12 +17,15 @@ def write_export(rows: DataFrame, place: str) -> None:
     rows.write.option("ignoreNullFields", False).json(f"{place.rstrip('/')}/run={time.time_ns()}")
 
 
+def newest_finished(spark: SparkSession, place: str, kind: str) -> tuple[int, str] | None:
+    """Number and path of the newest folder ``kind=N`` at ``place`` that was written to its end; None if there is none."""
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{place.rstrip('/')}/{kind}=*/_SUCCESS")
+    found = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(finished)
+    folders = [status.getPath().getParent() for status in found or []]
+    return max(((int(f.getName().removeprefix(f"{kind}=")), f.toString()) for f in folders), default=None)
+
+
 def read_newest_export(spark: SparkSession, place: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest finished export at ``place``; none when there is no export yet."""
-    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{place.rstrip('/')}/run=*/_SUCCESS")
-    found = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(finished)
-    runs = [status.getPath().getParent() for status in found or []]
-    if not runs:
-        return spark.createDataFrame([], schema)
-    newest = max(runs, key=lambda path: int(path.getName().removeprefix("run=")))
-    return spark.read.schema(schema).json(newest.toString())
+    newest = newest_finished(spark, place, "run")
+    return spark.read.schema(schema).json(newest[1]) if newest else spark.createDataFrame([], schema)

@@ -1,4 +1,4 @@
-"""Silences, landings after alerts, conflict forecasts and fleet use, each against a plain version in Python."""
+"""Silences, landings after alerts, conflict forecasts, fleet use and the complete history, each against a plain version in Python."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ import pytest
 from conftest import messages_df, record
 from pyspark.sql import functions as F
 
+from skytrace.functions import parse_instant
 from skytrace.operators.conflicts import conflict_forecast
 from skytrace.plans import ingest, streams, telemetry
 from skytrace.schemas import LOST_CONTACT_SCHEMA
@@ -207,3 +208,24 @@ def test_fleet_utilisation(spark, folder):
     assert found.keys() == fleets.keys()
     for key, (count, aircraft, hours, km) in fleets.items():
         assert found[key] == pytest.approx((count, len(aircraft), hours, km))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_complete_history(spark, folder):
+    event_time = parse_instant("api_time_utc").alias("event_time")
+    sources = {
+        "LOG": (telemetry.parsed_log(spark, folder, carry=("msg_offset",)), ["msg_offset"]),
+        "POLL": (ingest.normalize_states(spark, folder), ["poll_id", "state_index"]),
+        "ARCHIVE": (ingest.archive_scan(spark, folder), ["file_name", "line_no"]),
+    }
+    values = ["callsign", "origin_country", "latitude", "longitude", "baro_altitude", "velocity", "on_ground"]
+    expected, seen = {}, defaultdict(set)
+    for source, (rows, order) in sources.items():
+        for r in sorted(rows.select("icao24", event_time, *order, *values).collect(), key=lambda r: r[2 : 2 + len(order)]):
+            if r.icao24 and r.event_time is not None:
+                expected.setdefault(r[:2], (source, *[r[c] for c in values]))
+                seen[r[:2]].add(source)
+    same(
+        ingest.complete_history_job(spark, folder).collect(),
+        [(*key, row[0], *[s in seen[key] for s in sources], *row[1:]) for key, row in expected.items()],
+    )
