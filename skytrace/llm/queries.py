@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_folder
 from ..sources.tables import read_table
 from . import alignment, chat, decontamination, licenses, packing, passages, personal_data, quality, quality_rules, sharding, simhash, url_rules
 from .common import sha256_text, stored
@@ -135,9 +136,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
 
 
-def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document and its place there; all shards have nearly the same bytes."""
-    placed = sharding.shard_documents(read_table(spark, folder, "documents"), SHARDS)
+def balanced_shards(spark: SparkSession, folder: str, maps: str | None = None) -> DataFrame:
+    """Shard of every document and its place there; all shards have nearly the same bytes.
+
+    ``maps`` is the folder of the slot maps; without one, this run keeps its own.
+    """
+    placed = sharding.shard_documents(read_table(spark, folder, "documents"), maps or run_folder(spark, "slot-maps"), SHARDS)
     return placed.select(
         "doc_id",
         "size",
@@ -147,6 +151,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.col("place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        F.col("version").alias("map_version"),
     )
 
 
