@@ -34,7 +34,6 @@ from .packing import SPLIT_PATTERN
 #: Bytes of text that are aligned at once; a longer text is a chunk of its own.
 CHUNK_BYTES = 500_000
 _PAIRS = "array<struct<a:int,b:int,links:long>>"
-_COUNTS = "array<struct<pair:int,links:int>>"
 
 
 @cache
@@ -141,13 +140,13 @@ def align_chunk(texts: pa.Array, tokenizer_dir: str) -> pa.Table:
     def per_text(column: pa.ChunkedArray) -> np.ndarray:
         return np.bincount(column.to_numpy(), minlength=len(texts))
 
-    def nested(columns: dict[str, tuple[pa.DataType, pa.Array]], offsets: np.ndarray, mask: pa.Array | None = None) -> pa.Array:
-        fields = [pa.array(values.to_numpy(), kind) for kind, values in columns.values()]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, list(columns)), mask=mask)
-
+    own = np.column_stack([pair.to_numpy(), counted["count_all"].to_numpy()]).astype(np.int32)
+    own_ends = np.append(0, np.cumsum(per_text(counted["text"]))) * own.itemsize * 2
+    counts = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(own_ends.astype(np.int32)), pa.py_buffer(own)])
+    columns = {"a": (pa.int32(), pairs["a"]), "b": (pa.int32(), pairs["b"]), "links": (pa.int64(), pairs["count_all_sum"])}
+    all_pairs = pa.StructArray.from_arrays([pa.array(values.to_numpy(), kind) for kind, values in columns.values()], list(columns))
+    only_first = pa.array([False, *[True] * (len(texts) - 1)])
     n_a, n_b = pc.list_value_length(lists_a), pc.list_value_length(lists_b)
-    own = {"pair": (pa.int32(), pair), "links": (pa.int32(), counted["count_all"])}
-    all_pairs = {"a": (pa.int32(), pairs["a"]), "b": (pa.int32(), pairs["b"]), "links": (pa.int64(), pairs["count_all_sum"])}
     return pa.table(
         {
             "n_a": pc.cast(n_a, pa.int64()),
@@ -155,8 +154,8 @@ def align_chunk(texts: pa.Array, tokenizer_dir: str) -> pa.Table:
             "n_groups": per_text(links["text"].filter(shared)),
             "n_links": per_text(links["text"]),
             "groups": _group_text(ends, max(len(bytes_a), len(bytes_b)), n_a.to_numpy() + n_b.to_numpy()),
-            "counts": nested(own, np.append(0, np.cumsum(per_text(counted["text"])))),
-            "pairs": nested(all_pairs, np.array([0, *[len(pairs)] * len(texts)]), pa.array([False, *[True] * (len(texts) - 1)])),
+            "counts": counts,
+            "pairs": pa.ListArray.from_arrays(pa.array([0, *[len(pairs)] * len(texts)], pa.int32()), all_pairs, mask=only_first),
         }
     )
 
@@ -166,8 +165,9 @@ def align(docs: DataFrame, tokenizer_dir: str, chunk_bytes: int = CHUNK_BYTES) -
 
     Returns ``doc_id, n_a, n_b, n_groups, n_links`` and ``groups``, the token
     ids as ``a1,a2|b1;a3|b2,b3``. :func:`link_strengths` reads the other
-    columns: ``chunk``, the links of a text by pair of ids (``counts``), and in
-    the first row of each chunk all ``pairs`` of the chunk.
+    columns: ``chunk``; ``counts``, the links of a text by pair of ids, as 32-bit
+    integers (the pair's place in the chunk, then its links); and in the first row
+    of each chunk all ``pairs`` of the chunk.
 
     Text that spells a special token is plain text. A text that is null or
     empty, or whose bytes one of the tokenizers changes, has no tokens.
@@ -189,7 +189,7 @@ def align(docs: DataFrame, tokenizer_dir: str, chunk_bytes: int = CHUNK_BYTES) -
 
     key = docs.schema["doc_id"].dataType.simpleString()
     counts = "n_a long, n_b long, n_groups long, n_links long, groups string"
-    return docs.mapInArrow(run, f"doc_id {key}, chunk long, {counts}, counts {_COUNTS}, pairs {_PAIRS}")
+    return docs.mapInArrow(run, f"doc_id {key}, chunk long, {counts}, counts binary, pairs {_PAIRS}")
 
 
 def link_strengths(aligned: DataFrame) -> DataFrame:
@@ -210,13 +210,13 @@ def link_strengths(aligned: DataFrame) -> DataFrame:
     looked_up = pairs.join(totals, ["a", "b"]).select(F.col("chunk").alias("of_chunk"), "pair", "total", "best")
 
     def add_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        counts = texts["counts"].combine_chunks()
-        pair, links = counts.flatten().flatten()
+        counts = texts["counts"].to_pylist()
+        pair, links = np.frombuffer(b"".join(counts), np.int32).reshape(-1, 2).T
         totals = totals.sort_by("pair")
-        offsets = np.append(0, np.cumsum(pc.list_value_length(counts).to_numpy()))
+        offsets = np.cumsum([0, *map(len, counts)]) // (2 * links.itemsize)
         sums = []
         for column in ("best", "total"):
-            values = links.to_numpy().astype(np.int64) * totals[column].take(pair).to_numpy()
+            values = links.astype(np.int64) * totals[column].to_numpy()[pair]
             sums.append(np.diff(np.append(0, np.cumsum(values))[offsets]))
         return texts.select(kept).append_column("n_best", pa.array(sums[0])).append_column("count_sum", pa.array(sums[1]))
 
