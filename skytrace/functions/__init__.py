@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: time, text, numbers and records."""
 
 from .numeric import marker_size, nan_to_null, speed_label
-from .records import parse_record, parse_whole_object, quotes_number, record_json, record_struct
+from .records import parse_record, parse_whole_object, quotes_number, record_json, record_struct, whole_object_members
 from .text import clean_callsign, message_key
 from .timefmt import epoch_to_instant, epoch_to_iso, event_date, instant_to_iso, parse_instant, run_time
 
@@ -22,4 +22,5 @@ __all__ = [
     "record_struct",
     "run_time",
     "speed_label",
+    "whole_object_members",
 ]

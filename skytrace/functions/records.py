@@ -66,3 +66,20 @@ def parse_whole_object(text: ColumnOrName, schema: T.StructType) -> Column:
         return F.when(complete, F.struct(*[F.get(items, 0)[f.name].alias(f.name) for f in schema.fields]))
 
     return F.get(F.transform(F.array(parsed), whole), 0)
+
+
+def whole_object_members(text: ColumnOrName) -> Column:
+    """The members of a text that is one whole JSON object, as a map of names to variants; null for other text.
+
+    Null, too, where an object further down repeats a name, which a variant cannot
+    hold. A name that the object itself repeats has an entry for each time.
+    """
+    text = to_col(text)
+    mark = F.xxhash64(text)
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(closed, "array<map<string,variant>>")
+
+    def whole(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.get(items, 1)[_END].try_cast("long").eqNullSafe(mark), F.get(items, 0))
+
+    return F.get(F.transform(F.array(parsed), whole), 0)

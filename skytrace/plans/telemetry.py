@@ -18,9 +18,10 @@ from ..operators.parsing import (
     summarizable_states as summarizable,
 )
 from ..functions.geo import EARTH_RADIUS_KM
+from ..operators.drift import schema_drift
 from ..operators.feed import delay_counts, feed_health, first_messages
 from ..operators.fleets import fleet_alerts, fleet_utilisation
-from ..operators.flights import flight_instants, ground_changes
+from ..operators.flights import FLIGHT_GAP_SECONDS, flight_instants, ground_changes
 from ..operators.flights import flight_segments as segments
 from ..operators.flights import positioned_airborne
 from ..operators.quality import duplicate_messages as duplicates
@@ -30,14 +31,15 @@ from ..operators.traffic import approx_distinct_aircraft as approx_distinct
 from ..operators.traffic import distinct_aircraft_per_window as distinct_per_window
 from ..operators.traffic import grid_density, hourly_and_daily_rollup
 from ..operators.traffic import minute_windows as windows
+from ..operators.separation import SPHERE_RADIUS_M
+from ..operators.sessions import sessionize
+from ..operators.tracks import implausible_positions as implausible
+from ..operators.tracks import simplified_tracks
 from ..sources.dimension import read_country_dimension
 from ..sources.messages import read_message_log
 from ..sources.registry import read_registry
 from .common import log_alerts, materialize, parsed_log
 
-# The sphere on which flown distances in metres are measured.
-SPHERE_RADIUS_M = 6_371_000
-
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message as a typed state row, unparseable ones included (as nulls)."""
@@ -142,14 +144,18 @@ def airspace_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     return grid_density(positioned_airborne(parsed_log(spark, folder)))
 
 
-def flight_segments_by_contact(spark: SparkSession, folder: str) -> DataFrame:
-    """Flights split at gaps in last-contact time, so that a stale contact repeated by later polls prolongs none."""
-    contacts = (
+def airborne_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Airborne observations with a position and a time of last contact."""
+    return (
         parsed_log(spark, folder, carry=("msg_offset",))
         .where("icao24 != '' and on_ground = false and last_contact_time is not null")
         .where("latitude between -90 and 90 and longitude between -180 and 180")
-        .withColumn("api_event_time", F.col("last_contact_time"))
     )
+
+
+def flight_segments_by_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights split at gaps in last-contact time, so that a stale contact repeated by later polls prolongs none."""
+    contacts = airborne_contacts(spark, folder).withColumn("api_event_time", F.col("last_contact_time"))
     flights = segments(materialize(flight_instants(contacts)))
     return flights.select(
         "icao24",
@@ -162,6 +168,30 @@ def flight_segments_by_contact(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def map_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights as lines for a map: the points that keep each line within 100 m of the full track."""
+    instants = (
+        airborne_contacts(spark, folder)
+        .groupBy("icao24", F.col("last_contact_time").alias("contact_time"))
+        .agg(*[F.min_by(c, "msg_offset").alias(c) for c in ("latitude", "longitude", "baro_altitude")])
+    )
+    flights = sessionize(materialize(instants), ["icao24"], "contact_time", FLIGHT_GAP_SECONDS)
+    return simplified_tracks(flights.withColumnRenamed("session_start", "flight_start"))
+
+
+def implausible_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions that their aircraft cannot have reached from its latest plausible one."""
+    observations = parsed_log(spark, folder, carry=("msg_offset",)).where(
+        "icao24 != '' and time_position is not null and latitude between -90 and 90 and longitude between -180 and 180"
+    )
+    return implausible(observations)
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types that the messages carry, next to the record that the jobs read."""
+    return schema_drift(read_message_log(spark, folder))
+
+
 def takeoffs_and_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Every moment at which an aircraft's reported ground status changes."""
     observations = parsed_log(spark, folder, carry=("msg_offset",)).where(
