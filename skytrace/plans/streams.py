@@ -8,6 +8,7 @@ the rows the job committed, read back from its output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config
 from ..operators.snapshots import encode_messages
@@ -33,6 +34,7 @@ from ..sources.messages import stream_message_folder, stream_message_log
 from ..sources.registry import read_registry
 from ..sources.results import read_result_table
 from ..streaming import jobs
+from ..streaming.compaction import compact, compacted_dates, read_compacted
 from ..streaming.sinks import latest_version
 from ..streaming.modes import start_mode
 from . import dashboard
@@ -256,6 +258,27 @@ def alert_to_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_alert_landings(spark, run.output)
 
 
+def compacted_results(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the alert and position jobs over the message files in ``topic`` and compact their tables.
+
+    Returns what each date of the compacted tables holds.
+    """
+    run = RunFolders(spark, "compaction")
+    tables = {
+        "alerts": (jobs.start_alerts_job, ALERT_SCHEMA),
+        "latest_aircraft": (jobs.start_position_log_job, POSITION_SCHEMA),
+    }
+    found = []
+    for name, (start, schema) in tables.items():
+        output, place = f"{run.output}/{name}", run.sub(f"compacted/{name}")
+        messages = stream_message_folder(spark, topic, max_files_per_trigger)
+        jobs.run_to_end(start(messages, output, f"{run.checkpoint}/{name}", available_now=True))
+        compact(spark, output, place, schema)
+        dates = compacted_dates(read_compacted(spark, place, schema))
+        found.append(dates.select(F.lit(name).alias("table_name"), *dates.columns))
+    return found[0].unionByName(found[1])
+
+
 def quarantined_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the validating console job; return the side table of quarantined messages."""
     run = RunFolders(spark, "quarantine")
