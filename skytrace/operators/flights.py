@@ -80,14 +80,15 @@ def flight_segments(instants: DataFrame, gap_seconds: float = FLIGHT_GAP_SECONDS
     )
 
 
-def ground_changes(observations: DataFrame, block_seconds: int = 3600) -> DataFrame:
+def ground_changes(observations: DataFrame, block_seconds: int = 3600, with_offset: bool = False) -> DataFrame:
     """Every take-off and landing: an observation whose ground status differs from the one before.
 
     ``observations`` carry ``msg_offset``, an aircraft address, an event time and
     a ground status. Messages of one aircraft and time count as one, the first
-    by offset, so repeated messages change nothing.
+    by offset, so repeated messages change nothing. ``with_offset`` adds its offset.
     """
-    values = F.struct("on_ground", "callsign", "origin_country", "latitude", "longitude")
+    offset = ["msg_offset"] if with_offset else []
+    values = F.struct("on_ground", "callsign", "origin_country", "latitude", "longitude", *offset)
     instants = observations.groupBy("icao24", "api_event_time").agg(F.min_by(values, "msg_offset").alias("v"))
     instants = instants.select("icao24", "api_event_time", "v.*")
     in_order = sessionize(instants, ["icao24"], "api_event_time", 0, block_seconds, carry=("on_ground",))
@@ -100,4 +101,5 @@ def ground_changes(observations: DataFrame, block_seconds: int = 3600) -> DataFr
         "origin_country",
         "latitude",
         "longitude",
+        *offset,
     )

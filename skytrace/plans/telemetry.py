@@ -31,6 +31,7 @@ from ..operators.traffic import approx_distinct_aircraft as approx_distinct
 from ..operators.traffic import distinct_aircraft_per_window as distinct_per_window
 from ..operators.traffic import grid_density, hourly_and_daily_rollup
 from ..operators.traffic import minute_windows as windows
+from ..operators.routes import route_traffic
 from ..operators.separation import SPHERE_RADIUS_M
 from ..operators.sessions import sessionize
 from ..operators.tracks import implausible_positions as implausible
@@ -192,12 +193,21 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return schema_drift(read_message_log(spark, folder))
 
 
-def takeoffs_and_landings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every moment at which an aircraft's reported ground status changes."""
-    observations = parsed_log(spark, folder, carry=("msg_offset",)).where(
+def ground_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations with an event time that say whether the aircraft is on the ground."""
+    return parsed_log(spark, folder, carry=("msg_offset",)).where(
         "icao24 != '' and api_event_time is not null and on_ground is not null"
     )
-    return ground_changes(observations)
+
+
+def takeoffs_and_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every moment at which an aircraft's reported ground status changes."""
+    return ground_changes(ground_observations(spark, folder))
+
+
+def route_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights between the airfields that take-offs and landings reveal."""
+    return route_traffic(materialize(ground_changes(ground_observations(spark, folder), with_offset=True)))
 
 
 def feed_health_report(spark: SparkSession, folder: str) -> DataFrame:
