@@ -7,6 +7,7 @@ from math import asin, cos, radians, sin, sqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +92,8 @@ def kept_points(lat: np.ndarray, lon: np.ndarray, tolerance_m: float = TOLERANCE
     Both ends are kept. Between two kept neighbours the point farthest from their
     arc is kept too if it is too far, the earliest among equally far ones.
     """
+    if len(lat) <= 2:
+        return np.ones(len(lat), dtype=bool)
     points = _on_sphere(lat, lon)
     keep = np.zeros(len(points), dtype=bool)
     keep[[0, -1]] = True
@@ -111,19 +114,37 @@ def simplified_tracks(instants: DataFrame, tolerance_m: float = TOLERANCE_M) ->
     """The instants of every flight that keep its line within ``tolerance_m`` of the full track, numbered from 1.
 
     ``instants`` have ``icao24, flight_start, contact_time, latitude, longitude,
-    baro_altitude``, one row for each time. A flight is reduced in one task. Its
+    baro_altitude``, one row for each time; a flight starts with its first. Flights
+    are read one after another, and a task holds one batch and one flight. A flight's
     size is bounded by its duration, not by the number of messages: contact times
     are whole seconds, so a day in the air has at most 86,400 instants.
     """
-    columns = ["icao24", "flight_start", "contact_time", "latitude", "longitude", "baro_altitude"]
-
-    def reduce(flight: pd.DataFrame) -> pd.DataFrame:
-        flight = flight.sort_values("contact_time", ignore_index=True)
-        flight = flight[kept_points(flight["latitude"].to_numpy(), flight["longitude"].to_numpy(), tolerance_m)]
-        return flight.assign(point_no=np.arange(1, len(flight) + 1))
-
     result = (
         "icao24 string, flight_start timestamp, point_no int, contact_time timestamp, "
         "latitude double, longitude double, baro_altitude double"
     )
-    return instants.select(*columns).groupBy("icao24", "flight_start").applyInPandas(reduce, result)
+    columns = [c.split()[0] for c in result.split(", ")]
+
+    def reduced(flights: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        lat, lon = (flights[c].to_numpy() for c in ("latitude", "longitude"))
+        kept = [kept_points(lat[a:b], lon[a:b], tolerance_m) for a, b in zip(starts, [*starts[1:], len(lat)])]
+        numbers = np.concatenate([np.arange(1, k.sum() + 1, dtype=np.int32) for k in kept])
+        points = flights.filter(pa.array(np.concatenate(kept)))
+        yield from points.append_column("point_no", pa.array(numbers)).select(columns).to_batches()
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_flight = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if open_flight is not None:
+                rows = pa.concat_tables([open_flight, rows])
+            start, time = (rows[c].cast(pa.int64()).to_numpy() for c in ("flight_start", "contact_time"))
+            starts = np.flatnonzero(start == time)
+            if len(starts) > 1:
+                yield from reduced(rows.slice(0, starts[-1]), starts[:-1])
+            open_flight = rows.slice(starts[-1]) if len(starts) else None
+        if open_flight is not None:
+            yield from reduced(open_flight, np.array([0]))
+
+    flights = instants.select([c for c in columns if c != "point_no"]).repartition("icao24", "flight_start")
+    return flights.sortWithinPartitions("icao24", "flight_start", "contact_time").mapInArrow(reduce, result)
