@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import defaultdict
-from datetime import timedelta
 from math import asin, atan2, cos, isclose, radians, sin, sqrt
 
 import numpy as np
@@ -13,7 +13,7 @@ import pytest
 from conftest import messages_df, record
 
 from skytrace.operators.drift import schema_drift
-from skytrace.operators.tracks import implausible_positions, kept_points
+from skytrace.operators.tracks import implausible_positions, kept_points, simplified_tracks
 from skytrace.plans import telemetry
 from skytrace.plans.common import parsed_log
 from skytrace.schemas import RECORD_COLUMNS
@@ -107,7 +107,7 @@ def test_map_tracks_agree_with_a_plain_reduction_of_every_flight(spark, folder):
     for aircraft, line in timelines(rows, "last_contact_time").items():
         flights = [[line[0]]]
         for before, r in zip(line, line[1:]):
-            if r.last_contact_time - before.last_contact_time > timedelta(minutes=10):
+            if r.last_contact_time - before.last_contact_time > dt.timedelta(minutes=10):
                 flights.append([])
             flights[-1].append(r)
         for flight in flights:
@@ -118,6 +118,23 @@ def test_map_tracks_agree_with_a_plain_reduction_of_every_flight(spark, folder):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
 
 
+def test_tracks_that_span_several_batches_are_reduced_whole(spark):
+    # Made up: two flights that turn once, dealt to Python in batches of seven rows.
+    times = [dt.datetime(2026, 3, 2) + dt.timedelta(seconds=15 * i) for i in range(41)]
+    rows = [(a, times[0], t, 0.01 * abs(i - 20), 0.01 * i, None) for a in ("a", "b") for i, t in enumerate(times)]
+    columns = "icao24 string, flight_start timestamp, contact_time timestamp, latitude double, longitude double, baro_altitude double"
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        found = simplified_tracks(spark.createDataFrame(rows, columns)).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.icao24, r.point_no, r.contact_time) for r in found) == [
+        (a, n, times[i]) for a in ("a", "b") for n, i in ((1, 0), (2, 20), (3, 40))
+    ]
+
+
 def test_smooth_tracks_are_reduced_to_the_same_points_as_by_the_plain_version():
     # Made up: aircraft that turn a little at every step, some across the date line.
     rng = np.random.default_rng(5)
