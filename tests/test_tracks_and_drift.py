@@ -206,3 +206,10 @@ def test_schema_drift_of_odd_messages(spark):
     for name in set(RECORD_COLUMNS) - {"icao24"}:
         assert sum(r.messages for r in rows if r.field == name) == 5
     assert schema_drift(log.limit(0)).collect() == []
+
+
+def test_schema_drift_parses_a_message_once(spark, capsys):
+    """One parse gives the fields; the second is for text that has none, and no condition repeats either."""
+    schema_drift(messages_df(spark, ["{}"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 2 and plan.count("ArrowEvalPython") == 1
