@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ _RESULT = (
 class _Tracks:
     """Aircraft that each move along a great circle at constant speed."""
 
-    def __init__(self, states: pd.DataFrame):
+    def __init__(self, states: pa.Table):
         lat, lon, track = (np.radians(states[c].to_numpy()) for c in ("latitude", "longitude", "true_track"))
         self.speed = np.abs(states["velocity"].to_numpy())
         self.rate = states["velocity"].to_numpy() / SPHERE_RADIUS_M
@@ -66,6 +69,70 @@ def _first_conflicts(tracks: _Tracks, a: np.ndarray, b: np.ndarray, horizon: int
     return tuple(np.concatenate(part) for part in zip(*found)) if found else (a, b, seconds, seconds)
 
 
+def _group_starts(rows: pa.Table) -> np.ndarray:
+    """Where each group of one poll and altitude band starts, in rows sorted by both; polls without an id are one."""
+    keys = [k.to_numpy() for k in (rows["poll_id"].is_null(), rows["poll_id"].fill_null(0), rows["band"])]
+    return np.flatnonzero(np.any([np.append(True, k[1:] != k[:-1]) for k in keys], axis=0))
+
+
+def _pairs(starts: np.ndarray, above: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row of a group's own band with each later row of the group, about ``_PAIRS`` at a time."""
+    size = len(above)
+    row = np.arange(size)
+    ends = np.repeat(np.append(starts[1:], size), np.diff(np.append(starts, size)))
+    later = np.where(above == 0, ends - row - 1, 0)
+    before = np.append(0, np.cumsum(later))
+    start = 0
+    while start < size:
+        stop = max(start + 1, int(np.searchsorted(before, before[start] + _PAIRS, side="right")) - 1)
+        a = np.repeat(row[start:stop], later[start:stop])
+        yield a, a + 1 + np.arange(before[start], before[stop]) - before[a]
+        start = stop
+
+
+def conflicts_of_groups(
+    batches: Iterator[pa.RecordBatch], horizon_seconds: int, min_distance_m: float, min_altitude_gap_m: float
+) -> Iterator[pa.RecordBatch]:
+    """The conflicts in each group of one poll and altitude band, for states that come sorted by group.
+
+    The groups of a batch are compared in one go, as most hold a few aircraft only.
+    Of the rows read, the last group is kept until the next one starts.
+    """
+
+    def conflicts(rows: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tracks, aircraft = _Tracks(rows), pd.factorize(rows["icao24"].to_pandas())[0]
+        altitude, index, above = (rows[c].to_numpy() for c in ("baro_altitude", "state_index", "above"))
+        for a, b in _pairs(starts, above):
+            possible = (aircraft[a] != aircraft[b]) & (np.abs(altitude[a] - altitude[b]) < min_altitude_gap_m)
+            a, b, seconds, distance = _first_conflicts(tracks, a[possible], b[possible], horizon_seconds, min_distance_m)
+            a, b = np.where(index[a] < index[b], a, b), np.where(index[a] < index[b], b, a)
+            first, second = (rows.select(["poll_id", "state_index", "icao24"]).take(pa.array(x)) for x in (a, b))
+            found = {
+                "poll_id": first["poll_id"],
+                "state_index": first["state_index"],
+                "other_state_index": second["state_index"],
+                "icao24": first["icao24"],
+                "other_icao24": second["icao24"],
+                "seconds_ahead": pa.array(seconds.astype(np.int32)),
+                "distance_m": pa.array(distance),
+                "altitude_gap_m": pa.array(np.abs(altitude[a] - altitude[b])),
+            }
+            yield from pa.table(found).to_batches()
+
+    open_group = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if open_group is not None:
+            rows = pa.concat_tables([open_group, rows])
+        if len(rows):
+            starts = _group_starts(rows)
+            if len(starts) > 1:
+                yield from conflicts(rows.slice(0, starts[-1]), starts[:-1])
+            open_group = rows.slice(starts[-1])
+    if open_group is not None:
+        yield from conflicts(open_group, np.array([0]))
+
+
 def conflict_forecast(
     states: DataFrame,
     horizon_seconds: int = HORIZON_SECONDS,
@@ -91,33 +158,8 @@ def conflict_forecast(
     seen_from = F.inline(F.array(*[F.struct((band - up).alias("band"), F.lit(up).alias("above")) for up in (0, 1)]))
     columns = ("poll_id", "state_index", "icao24", "latitude", "longitude", "baro_altitude", "velocity", "true_track")
 
-    def forecast(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["above", "state_index"], ignore_index=True)
-        size, own = len(group), int((group["above"] == 0).sum())
-        tracks, aircraft = _Tracks(group), pd.factorize(group["icao24"])[0]
-        altitude, index, name = (group[c].to_numpy() for c in ("baro_altitude", "state_index", "icao24"))
-        rows = max(1, _PAIRS // size)
-        parts = []
-        for start in range(0, own, rows):
-            a, b = np.arange(start, min(own, start + rows))[:, None], np.arange(size)[None, :]
-            level = np.abs(altitude[a] - altitude[b]) < min_altitude_gap_m
-            a, b = np.nonzero((b > a) & (aircraft[a] != aircraft[b]) & level)
-            a, b, seconds, distance = _first_conflicts(tracks, a + start, b, horizon_seconds, min_distance_m)
-            a, b = np.where(index[a] < index[b], a, b), np.where(index[a] < index[b], b, a)
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "poll_id": group["poll_id"].iloc[0],
-                        "state_index": index[a],
-                        "other_state_index": index[b],
-                        "icao24": name[a],
-                        "other_icao24": name[b],
-                        "seconds_ahead": seconds.astype(int),
-                        "distance_m": distance,
-                        "altitude_gap_m": np.abs(altitude[a] - altitude[b]),
-                    }
-                )
-            )
-        return pd.concat(parts) if parts else pd.DataFrame(columns=[c.split()[0] for c in _RESULT.split(", ")])
-
-    return candidates.select(*columns, seen_from).groupBy("poll_id", "band").applyInPandas(forecast, _RESULT)
+    def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return conflicts_of_groups(batches, horizon_seconds, min_distance_m, min_altitude_gap_m)
+
+    groups = candidates.select(*columns, seen_from).repartition("poll_id", "band")
+    return groups.sortWithinPartitions("poll_id", "band", "above", "state_index", "icao24").mapInArrow(forecast, _RESULT)

@@ -9,11 +9,13 @@ from itertools import combinations
 from math import isfinite
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import messages_df, record
 from pyspark.sql import functions as F
 
 from skytrace.functions import parse_instant
+from skytrace.operators import conflicts
 from skytrace.operators.conflicts import conflict_forecast
 from skytrace.plans import ingest, streams, telemetry
 from skytrace.schemas import LOST_CONTACT_SCHEMA
@@ -186,6 +188,30 @@ def test_conflicts_on_the_whole_globe(spark):
     assert conflict_forecast(states.limit(0)).isEmpty()
 
 
+def test_small_polls_are_compared_together(monkeypatch):
+    """Made up: 1,000 polls, one without an id, of three aircraft in one place; batches end within polls."""
+    polls = [None, *range(999)]
+    rows = pa.table(
+        {
+            "poll_id": pa.array(np.repeat(np.array(polls, dtype=object), 3), pa.int64()),
+            "band": pa.array([10] * 3000),
+            "above": pa.array([0, 0, 1] * 1000, pa.int32()),
+            "state_index": pa.array([2, 5, 1] * 1000, pa.int32()),
+            "icao24": ["a", "b", "c"] * 1000,
+            **{c: [v] * 3000 for c, v in (("latitude", 10.0), ("longitude", 20.0), ("velocity", 200.0), ("true_track", 90.0))},
+            "baro_altitude": [3100.0, 3200.0, 3450.0] * 1000,
+        }
+    )
+    calls, compare = [], conflicts._first_conflicts
+    monkeypatch.setattr(conflicts, "_first_conflicts", lambda *args: calls.append(1) or compare(*args))
+    monkeypatch.setattr(conflicts, "_PAIRS", 700)
+    found = pa.Table.from_batches(conflicts.conflicts_of_groups(iter(rows.to_batches(max_chunksize=1000)), 1200, 9260.0, 300.0))
+    pairs = [(2, 5, "a", "b"), (1, 5, "c", "b")]
+    columns = ("poll_id", "state_index", "other_state_index", "icao24", "other_icao24")
+    assert len(found) == 2000 and set(zip(*(found[c].to_pylist() for c in columns))) == {(p, *x) for p in polls for x in pairs}
+    assert len(calls) < 10
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_fleet_utilisation(spark, folder):
     flights = telemetry.flight_segments_by_contact(spark, folder).collect()
